@@ -27,13 +27,18 @@ def distinct_rows(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
     return raw.dropDuplicates(key or LINEAGE_COLUMNS)
 
 
-def clean(raw: DataFrame, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) -> DataFrame:
+def clean(
+    raw: DataFrame,
+    min_year: int = MIN_YEAR,
+    max_year: int = MAX_YEAR,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
     """Apply the cleaning rules, one typed row out per text row in.
 
     Text columns are space-trimmed with blanks as NULL; numbers are parsed after
     deleting whitespace and reading commas as decimal dots; the year is kept only
     within ``min_year``..``max_year``; ``decade`` is derived from it. Lineage
-    columns are carried through when present.
+    columns, and the columns named in ``keep``, are carried through when present.
     """
     year = parse_year("maintenance_year", min_year, max_year)
     cols = [
@@ -50,7 +55,7 @@ def clean(raw: DataFrame, min_year: int = MIN_YEAR, max_year: int = MAX_YEAR) ->
         blank_to_null("description").alias("description"),
         bucket_floor(year, 10).alias("decade"),
     ]
-    cols += [F.col(c) for c in LINEAGE_COLUMNS if c in raw.columns]
+    cols += [F.col(c) for c in [*LINEAGE_COLUMNS, *keep] if c in raw.columns]
     return raw.select(*cols)
 
 

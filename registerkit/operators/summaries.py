@@ -195,10 +195,10 @@ def year_statistics(clean: DataFrame, year: str = "maintenance_year") -> DataFra
 
     mean = clean.agg(F.avg(year).alias("average_year"))
     med = discrete_lower_median(clean, year, []).select(F.col("median").cast("int").alias("median_year"))
-    return _one_row(mean, med)
+    return one_row(mean, med)
 
 
-def _one_row(*frames: DataFrame) -> DataFrame:
+def one_row(*frames: DataFrame) -> DataFrame:
     """Put the columns of several one-row frames side by side.
 
     Done as a union of null-padded rows and one global ``first`` aggregate, so no
