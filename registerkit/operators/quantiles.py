@@ -60,7 +60,7 @@ def exact_median(
     df: DataFrame,
     value: str,
     groups: list[str],
-    accuracy: int = 100_000,
+    accuracy: int = 10_000,
     margin: float = 5.0,
 ) -> DataFrame:
     """Per group: ``n`` and the exact median of ``value`` (mean of the two middle values).
@@ -76,25 +76,23 @@ def exact_median(
     bracket = approx_quantiles(df, value, groups, [max(0.0, 0.5 - d), min(1.0, 0.5 + d)], accuracy)
     bracket = bracket.select(*groups, "n", F.col("q0").alias("_lo"), F.col("q1").alias("_hi"))
     joined = df.select(*groups, value).join(bracket, on=groups, how="inner")
-    below = joined.groupBy(*groups).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    window_counts = (
-        joined.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        .groupBy(*groups, value)
+    # One aggregation: every row below the bracket folds into a single NULL-valued
+    # row per group (its count is the rank offset); rows inside keep their value.
+    inside = (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))
+    counts = (
+        joined.where((F.col(value) < F.col("_lo")) | inside)
+        .groupBy(*groups, "n", F.when(inside, F.col(value)).alias(value))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
     part = Window.partitionBy(*groups)
-    running = part.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        window_counts.join(below, on=groups, how="inner")
-        .join(bracket.select(*groups, "n"), on=groups, how="inner")
-        .select(
-            *groups,
-            value,
-            "n",
-            (F.col("_below") + F.sum("_c").over(running)).alias("_cum"),
-            (F.col("_below") + F.sum("_c").over(running) - F.col("_c")).alias("_start"),
-        )
-    )
+    running = part.orderBy(F.asc_nulls_first(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        *groups,
+        value,
+        "n",
+        F.sum("_c").over(running).alias("_cum"),
+        (F.sum("_c").over(running) - F.col("_c")).alias("_start"),
+    ).where(F.col(value).isNotNull())
     lower_rank = F.floor((F.col("n") + 1) / 2)
     upper_rank = F.floor(F.col("n") / 2) + 1
 

@@ -110,9 +110,14 @@ def area_outlier_scores(spark: SparkSession, data_dir: str, threshold: float = 5
     threshold`` are returned. Medians are exact and computed without collecting a
     region in one task (see ``operators.quantiles.exact_median``).
     """
-    clean = cleaned_register(spark, data_dir).where(
+    from registerkit.workspace import new_run_dir
+
+    staged = f"{new_run_dir(spark, 'area_outlier_scores')}/rows"
+    cleaned_register(spark, data_dir).where(
         F.col("region").isNotNull() & F.col("house_id").isNotNull() & usable_double(F.col("square"))
-    )
+    ).select("house_id", "source_file", "line_no", "region", "square").write.mode("overwrite").parquet(staged)
+    # The rows are read four times below; staging them once avoids re-cleaning the register.
+    clean = spark.read.parquet(staged)
     medians = exact_median(clean, "square", ["region"]).select(
         "region", F.col("median").alias("region_median")
     )

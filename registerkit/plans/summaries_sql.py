@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the register summary jobs return.
+"""SQL (DuckDB dialect) stating what the register summary jobs return.
 
 Tests run these over the same tables, registered as views under their names, and
 compare the rows with the Spark jobs in ``plans.summaries``. The cleaning rules are

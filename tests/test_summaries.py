@@ -1,4 +1,4 @@
-"""Register summary jobs against their reference SQL at sf0.01."""
+"""Register summary jobs against SQL stating their expected results at sf0.01."""
 
 from __future__ import annotations
 
