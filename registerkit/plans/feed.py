@@ -37,8 +37,16 @@ def update_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event as a version of its building with validity interval and flags."""
-    return updates.history_versions(events(spark, data_dir))
+    """Every event as a version of its building with validity interval and flags.
+
+    Built by range partitioning rather than a per-building window, so a building
+    receiving a large share of the feed is spread over many tasks.
+    """
+    from registerkit.operators import versions
+    from registerkit.workspace import new_run_dir
+
+    stage = f"{new_run_dir(spark, 'update_history_versions')}/paired"
+    return versions.history_versions(spark, events(spark, data_dir), stage)
 
 
 def update_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

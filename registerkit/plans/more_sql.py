@@ -96,24 +96,27 @@ SELECT * FROM s WHERE abs(robust_z) > 5"""
 )
 
 # Change events de-duplicated.
-UPDATE_DEDUP_SQL = "SELECT DISTINCT * FROM house_updates"
+UPDATE_DEDUP_SQL = """SELECT DISTINCT update_id, house_id, op, timezone('UTC', changed_at) AS changed_at,
+  timezone('UTC', received_at) AS received_at, maintenance_year, square, population, communal_service_id,
+  description, source_system FROM house_updates"""
 
 # Latest event per building.
-UPDATE_LATEST_STATE_SQL = """SELECT house_id, update_id, op, changed_at, maintenance_year, square FROM (
+UPDATE_LATEST_STATE_SQL = """SELECT house_id, update_id, op, timezone('UTC', changed_at) AS changed_at, maintenance_year, square FROM (
   SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY changed_at DESC, update_id DESC) AS rn
   FROM (SELECT DISTINCT * FROM house_updates)) WHERE rn = 1"""
 
 # Daily volumes per source system and operation.
-UPDATE_DAILY_COUNTS_SQL = """SELECT CAST(changed_at AT TIME ZONE 'UTC' AS DATE) AS day, source_system, op,
+UPDATE_DAILY_COUNTS_SQL = """SELECT CAST(timezone('UTC', changed_at) AS DATE) AS day, source_system, op,
   count(DISTINCT update_id) AS events, count(DISTINCT house_id) AS houses
 FROM house_updates GROUP BY 1, 2, 3"""
 
 # Events received more than an hour after they happened.
-UPDATE_LATE_ARRIVALS_SQL = """SELECT DISTINCT update_id, house_id, changed_at, received_at,
+UPDATE_LATE_ARRIVALS_SQL = """SELECT DISTINCT update_id, house_id, timezone('UTC', changed_at) AS changed_at,
+  timezone('UTC', received_at) AS received_at,
   CAST(floor((epoch_us(received_at) - epoch_us(changed_at)) / 1000000) AS BIGINT) AS lag_seconds
 FROM house_updates WHERE epoch_us(received_at) - epoch_us(changed_at) > 3600000000"""
 
 # The twenty buildings with most events.
-HOT_HOUSE_UPDATE_RATES_SQL = """SELECT house_id, count(*) AS events, min(changed_at) AS first_changed_at,
-  max(changed_at) AS last_changed_at FROM (SELECT DISTINCT * FROM house_updates)
+HOT_HOUSE_UPDATE_RATES_SQL = """SELECT house_id, count(*) AS events, timezone('UTC', min(changed_at)) AS first_changed_at,
+  timezone('UTC', max(changed_at)) AS last_changed_at FROM (SELECT DISTINCT * FROM house_updates)
 GROUP BY house_id ORDER BY events DESC, house_id LIMIT 20"""
