@@ -111,7 +111,7 @@ def decade_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top25_over_60(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_over_60(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 largest buildings with an area strictly above 60 m²."""
     return summaries.top_rows_above(cleaned_register(spark, data_dir), "square", 60.0, 25)
 

@@ -124,7 +124,7 @@ WHERE region IS NOT NULL AND decade IS NOT NULL GROUP BY region, decade"""
 )
 
 # The 25 largest areas strictly above 60 (NULL and NaN excluded).
-TOP25_OVER_60_SQL = _over_clean(
+LARGEST_OVER_60_SQL = _over_clean(
     """SELECT house_id, region, locality_name, address, square, maintenance_year FROM c
 WHERE house_id IS NOT NULL AND square > 60 AND NOT isnan(square)
 ORDER BY square DESC, house_id ASC LIMIT 25"""

@@ -20,7 +20,7 @@ CASES = [
     ("decade_labels", "DECADE_LABELS_SQL", True),
     ("cumulative_stock_by_decade", "CUMULATIVE_STOCK_BY_DECADE_SQL", True),
     ("decade_by_region", "DECADE_BY_REGION_SQL", False),
-    ("top25_over_60", "TOP25_OVER_60_SQL", True),
+    ("largest_over_60", "LARGEST_OVER_60_SQL", True),
     ("ranking_series", "RANKING_SERIES_SQL", False),
     ("area_range_by_region", "AREA_RANGE_BY_REGION_SQL", True),
     ("localities_by_region", "LOCALITIES_BY_REGION_SQL", False),
