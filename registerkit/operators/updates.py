@@ -97,6 +97,42 @@ def merge_latest(register_rows: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def merge_into_table(table: DataFrame, winners: DataFrame, feed_name: str = "change_feed") -> DataFrame:
+    """Warehouse rows with each building's winning event applied, all columns kept.
+
+    As ``merge_latest``, and: ``decade`` follows the new year, rows an event
+    touched get a new ``loaded_at``, buildings the feed inserts carry
+    ``source_filename`` = ``feed_name:<source_system>``, and ``last_update_id``
+    records the applied event. Applying the same winners again changes nothing
+    but ``loaded_at``.
+    """
+    from registerkit.functions.cleaning import bucket_floor
+
+    w = winners.select(
+        "house_id",
+        F.col("update_id").alias("_uid"),
+        F.col("op").alias("_op"),
+        F.col("source_system").alias("_sys"),
+        *[F.col(c).alias(f"_{c}") for c in UPDATE_FIELDS],
+    )
+    base = table if "last_update_id" in table.columns else table.withColumn(
+        "last_update_id", F.lit(None).cast("long")
+    )
+    joined = base.join(w, on="house_id", how="full_outer")
+    has_event = F.col("_uid").isNotNull()
+    kept = [c for c in base.columns if c not in ("house_id", *UPDATE_FIELDS, "decade", "source_filename", "loaded_at", "last_update_id")]
+    year = F.when(has_event, F.col("_maintenance_year")).otherwise(F.col("maintenance_year"))
+    return joined.where(~has_event | (F.col("_op") != "delete")).select(
+        "house_id",
+        *[F.when(has_event, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in UPDATE_FIELDS],
+        *kept,
+        bucket_floor(year).alias("decade"),
+        F.coalesce(F.col("source_filename"), F.concat(F.lit(f"{feed_name}:"), F.col("_sys"))).alias("source_filename"),
+        F.when(has_event, F.current_timestamp()).otherwise(F.col("loaded_at")).alias("loaded_at"),
+        F.when(has_event, F.col("_uid")).otherwise(F.col("last_update_id")).alias("last_update_id"),
+    )
+
+
 def snapshot_diff(before: DataFrame, after: DataFrame, fields: list[str] = UPDATE_FIELDS) -> DataFrame:
     """Buildings added, removed or changed between two snapshots, with changed field names.
 

@@ -113,16 +113,33 @@ def update_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     from registerkit.workspace import new_run_dir
 
     run = new_run_dir(spark, "update_merge_batch")
-    base_path = f"{run}/houses"
-    warehouse.replace_table(loaded_register(spark, data_dir), base_path)
-    base = warehouse.read_table(spark, base_path)
-    winners = updates.latest_events(events(spark, data_dir), ["op", *UPDATE_FIELDS])
-    merged_path = f"{run}/houses_merged"
-    merged = updates.merge_latest(base, winners)
-    merged.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "house_id").sortWithinPartitions(
-        "house_id"
-    ).write.mode("overwrite").parquet(merged_path)
-    return spark.read.parquet(merged_path)
+    table = f"{run}/houses"
+    warehouse.replace_table(loaded_register(spark, data_dir), table)
+    merge_feed(spark, events(spark, data_dir), table, f"{run}/merge")
+    return warehouse.read_table(spark, table).select(
+        "house_id", *UPDATE_FIELDS, "region", "locality_name", "address", "last_update_id"
+    )
+
+
+def merge_feed(spark: SparkSession, feed_events: DataFrame, table: str, stage_dir: str) -> int:
+    """Merge de-duplicated feed events into the warehouse table at ``table`` in place.
+
+    The merged rows are staged first (a table cannot be overwritten while it is
+    being read), then replace the table ordered by ``house_id``; the written
+    count is reconciled with the staged count. Returns the rows in the table.
+    """
+    from registerkit.operators.quality import CheckFailed
+    from registerkit.sinks import warehouse
+
+    winners = updates.latest_events(feed_events, ["op", "source_system", *UPDATE_FIELDS])
+    merged = updates.merge_into_table(warehouse.read_table(spark, table), winners)
+    merged.write.mode("overwrite").parquet(stage_dir)
+    staged = spark.read.parquet(stage_dir)
+    expected = staged.count()
+    written = warehouse.replace_table(staged, table, columns=staged.columns)
+    if written != expected:
+        raise CheckFailed(f"merge wrote {written} rows, expected {expected}")
+    return written
 
 
 def register_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

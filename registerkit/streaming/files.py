@@ -53,7 +53,7 @@ def ingest_batch(batch: DataFrame, register_path: str, verdict_path: str, quaran
     intake = run_intake(batch)
     verdicts = intake.verdicts
     accepted = verdicts.where(F.col("status") == "accepted").select("file_name")
-    recs = intake.records.join(F.broadcast(accepted), "file_name", "left_semi")
+    recs = intake.records.join(accepted, "file_name", "left_semi")
     rows = register.clean(delivered.record_columns(recs, strict=True), keep=("file_name",))
     rows = rows.withColumnRenamed("file_name", "source_filename")
 
