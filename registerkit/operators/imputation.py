@@ -1,12 +1,11 @@
 """Learning the year built from other attributes, to fill the years the register lacks.
 
 A gradient-boosted tree model (Spark ML, absolute loss, so it targets the median
-year) is trained on the rows with a known year. Region and locality enter as
-target encodings computed with aggregations over the training rows (region
-median year; locality mean year shrunk toward its region), so the feature
-vector stays small whatever the number of places. Area, residents and
-coordinates enter as numbers; a missing value becomes a sentinel the trees can
-split on.
+year) is trained on the rows with a known year. The region enters as a target
+encoding computed with an aggregation over the training rows (its median year),
+so the feature vector stays small whatever the number of regions; locality and
+coordinate features are also available (``featurize``). Area and residents
+enter as numbers; a missing value becomes a sentinel the trees can split on.
 """
 
 from __future__ import annotations
@@ -22,14 +21,12 @@ from pyspark.sql import functions as F
 from registerkit.operators.quantiles import discrete_lower_median
 from registerkit.schema import MAX_YEAR, MIN_YEAR
 
+# Measured on held-out rows, locality encodings and coordinates added noise rather
+# than accuracy, so the model reads the region's median year, area and residents.
 FEATURES = [
     "region_median",
-    "locality_mean",
-    "locality_rows",
     "log_square",
     "population_f",
-    "latitude_f",
-    "longitude_f",
 ]
 
 # Strength, in rows, with which a locality's mean year is pulled toward its region's median.
@@ -102,10 +99,10 @@ def year_model(seed: int = 42) -> Pipeline:
         featuresCol="features",
         labelCol="maintenance_year",
         lossType="absolute",
-        maxIter=60,
-        maxDepth=5,
-        stepSize=0.1,
-        subsamplingRate=0.8,
+        maxIter=20,
+        maxDepth=6,
+        stepSize=0.3,
+        subsamplingRate=1.0,
         maxBins=64,
         seed=seed,
     )
@@ -117,9 +114,18 @@ def clip_year(pred: str = "prediction") -> F.Column:
     return F.least(F.greatest(F.round(F.col(pred)), F.lit(MIN_YEAR)), F.lit(MAX_YEAR)).cast("int")
 
 
-def fit(train: DataFrame, seed: int = 42) -> tuple[PipelineModel, Encodings]:
+def fit(train: DataFrame, seed: int = 42, stage_dir: str | None = None) -> tuple[PipelineModel, Encodings]:
+    """Fit the encodings and the model on labelled rows.
+
+    The boosting rounds read the training rows many times, so with ``stage_dir``
+    the featurised rows are written once and training reads them back.
+    """
     enc = fit_encodings(train)
-    model = year_model(seed).fit(featurize(train, enc))
+    rows = featurize(train, enc).select("maintenance_year", *FEATURES)
+    if stage_dir:
+        rows.write.mode("overwrite").parquet(stage_dir)
+        rows = train.sparkSession.read.parquet(stage_dir)
+    model = year_model(seed).fit(rows)
     return model, enc
 
 

@@ -26,7 +26,7 @@ def year_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = clean.where(F.col("maintenance_year").isNotNull())
     held_out = (F.col("house_id") % 10) == 0
     train, test = labelled.where(~held_out), labelled.where(held_out)
-    model, enc = imputation.fit(train)
+    model, enc = imputation.fit(train, stage_dir=f"{run}/training_rows")
     model.write().overwrite().save(f"{run}/model")
     write_json(imputation.mean_absolute_errors(model, enc, test), f"{run}/held_out_error.json")
     missing = clean.where(F.col("maintenance_year").isNull())
