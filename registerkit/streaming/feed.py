@@ -139,22 +139,37 @@ def run_watermarked_counts(
     q.awaitTermination()
 
 
-def _latest_committed(spark: SparkSession, target_root: str) -> int | None:
+def bucket_of(col: str = "house_id", buckets: int = 64):
+    """The hash bucket a building's rows live in within the merge target."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _commits(spark: SparkSession, target_root: str) -> DataFrame | None:
     from pyspark.errors import AnalysisException
 
     try:
-        commits = spark.read.parquet(f"{target_root}/_commits")
+        return spark.read.parquet(f"{target_root}/_commits")
     except AnalysisException:
         return None
-    row = commits.agg(F.max("batch_id").alias("b")).first()
-    return None if row["b"] is None else int(row["b"])
 
 
-def current_state(spark: SparkSession, target_root: str) -> DataFrame:
-    """The committed version of a merged target (tombstones included)."""
-    b = _latest_committed(spark, target_root)
-    path = f"{target_root}/initial" if b is None else f"{target_root}/batch={b}"
-    return spark.read.parquet(path)
+def _current_paths(spark: SparkSession, target_root: str, buckets: list[int] | None = None) -> list[str]:
+    """Folder of the latest committed version of each bucket (or of the listed ones)."""
+    commits = _commits(spark, target_root)
+    if commits is None:
+        return []
+    if buckets is not None:
+        commits = commits.where(F.col("bucket").isin(buckets))
+    latest = commits.groupBy("bucket").agg(F.max("batch_id").alias("b")).collect()
+    return [f"{target_root}/batch={int(r['b'])}/bucket={int(r['bucket'])}" for r in latest]
+
+
+def current_state(spark: SparkSession, target_root: str, buckets: list[int] | None = None) -> DataFrame:
+    """The committed state of the merge target (tombstones included), optionally for some buckets."""
+    paths = _current_paths(spark, target_root, buckets)
+    if not paths:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.option("basePath", target_root).parquet(*paths).select(*STATE_COLUMNS)
 
 
 STATE_COLUMNS = [
@@ -168,10 +183,16 @@ STATE_COLUMNS = [
     "is_deleted",
 ]
 
+STATE_SCHEMA = (
+    "house_id long, maintenance_year int, square double, population int, communal_service_id long, "
+    "description string, region string, locality_name string, address string, last_update_id long, "
+    "last_changed_at timestamp, is_deleted boolean"
+)
+
 
-def init_merge_target(register_rows: DataFrame, target_root: str) -> None:
-    """Start a merge target from register rows (no events applied yet)."""
-    register_rows.select(
+def init_merge_target(register_rows: DataFrame, target_root: str, buckets: int = 64) -> None:
+    """Start a merge target from register rows (no events applied yet), split into hash buckets."""
+    state = register_rows.select(
         "house_id",
         *UPDATE_FIELDS,
         "region",
@@ -180,7 +201,13 @@ def init_merge_target(register_rows: DataFrame, target_root: str) -> None:
         F.lit(None).cast("long").alias("last_update_id"),
         F.lit(None).cast("timestamp").alias("last_changed_at"),
         F.lit(False).alias("is_deleted"),
-    ).write.mode("overwrite").parquet(f"{target_root}/initial")
+    ).withColumn("bucket", bucket_of("house_id", buckets))
+    # The starting rows are version -1 of every bucket they fall in.
+    state.write.mode("overwrite").partitionBy("bucket").parquet(f"{target_root}/batch=-1")
+    written = register_rows.sparkSession.read.parquet(f"{target_root}/batch=-1").select("bucket").distinct()
+    written.select(F.lit(-1).cast("long").alias("batch_id"), "bucket").write.mode("overwrite").parquet(
+        f"{target_root}/_commits"
+    )
 
 
 def apply_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
@@ -216,25 +243,36 @@ def apply_batch(state: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def run_merge(
-    spark: SparkSession, landing_dir: str, checkpoint: str, target_root: str, files_per_batch: int = 1
+    spark: SparkSession,
+    landing_dir: str,
+    checkpoint: str,
+    target_root: str,
+    files_per_batch: int = 1,
+    buckets: int = 64,
 ) -> None:
-    """Upsert each micro-batch of the feed into the versioned merge target.
+    """Upsert each micro-batch of the feed into the bucketed merge target.
 
-    A batch writes a new version folder, then records its id in the commit log;
-    a replayed batch whose id is already committed is skipped, and one that
-    failed before committing rewrites its own folder.
+    A batch rewrites only the hash buckets its events touch: it reads their
+    committed versions, merges, writes new versions under ``batch=<id>``, then
+    appends (batch, bucket) entries to the commit log. A replayed batch whose id
+    is already committed is skipped; one that failed before committing rewrites
+    its own folder. Untouched buckets are never read or rewritten.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        last = _latest_committed(spark, target_root)
-        if last is not None and batch_id <= last:
+        commits = _commits(spark, target_root)
+        if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        events = batch.dropDuplicates(["update_id"]).withColumn("bucket", bucket_of("house_id", buckets))
+        touched = [int(r["bucket"]) for r in events.select("bucket").distinct().collect()]
+        if not touched:
             return
-        state = current_state(spark, target_root)
-        merged = apply_batch(state, batch.dropDuplicates(["update_id"]))
-        merged.write.mode("overwrite").parquet(f"{target_root}/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{target_root}/_commits"
-        )
+        state = current_state(spark, target_root, touched)
+        merged = apply_batch(state, events.drop("bucket")).withColumn("bucket", bucket_of("house_id", buckets))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target_root}/batch={batch_id}")
+        spark.createDataFrame([(batch_id, b) for b in touched], "batch_id long, bucket int").write.mode(
+            "append"
+        ).parquet(f"{target_root}/_commits")
 
     q = (
         feed_stream(spark, landing_dir, files_per_batch)
