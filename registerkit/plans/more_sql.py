@@ -120,3 +120,134 @@ FROM house_updates WHERE epoch_us(received_at) - epoch_us(changed_at) > 36000000
 HOT_HOUSE_UPDATE_RATES_SQL = """SELECT house_id, count(*) AS events, timezone('UTC', min(changed_at)) AS first_changed_at,
   timezone('UTC', max(changed_at)) AS last_changed_at FROM (SELECT DISTINCT * FROM house_updates)
 GROUP BY house_id ORDER BY events DESC, house_id LIMIT 20"""
+
+
+def _with_loaded(body: str) -> str:
+    """Cleaned distinct rows ``c`` and the rows a refresh loads, ``loaded`` (ids on one row only)."""
+    return _over_clean(
+        """, loaded AS (SELECT * FROM c WHERE house_id IN (
+      SELECT house_id FROM c WHERE house_id IS NOT NULL GROUP BY house_id HAVING count(*) = 1))
+"""
+        + body
+    )
+
+
+# Rows kept out of the warehouse, with the reason.
+KEY_QUARANTINE_SQL = f"""WITH d AS (SELECT DISTINCT * FROM house_records),
+p AS (SELECT source_file, line_no, house_id AS raw_house_id, {_PARSED_ID} AS parsed_house_id FROM d),
+dup AS (SELECT parsed_house_id FROM p WHERE parsed_house_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)
+SELECT source_file, line_no, raw_house_id, parsed_house_id,
+  CASE WHEN parsed_house_id IS NULL THEN 'null_key' ELSE 'duplicate_key' END AS reason
+FROM p WHERE parsed_house_id IS NULL OR parsed_house_id IN (SELECT parsed_house_id FROM dup)"""
+
+# Per export file: rows delivered, distinct rows, rows loaded and rows quarantined.
+FILE_LINEAGE_SUMMARY_SQL = f"""WITH d AS (SELECT DISTINCT * FROM house_records),
+p AS (SELECT source_file, {_PARSED_ID} AS pid FROM d),
+dup AS (SELECT pid FROM p WHERE pid IS NOT NULL GROUP BY 1 HAVING count(*) >= 2),
+f AS (SELECT source_file, count(*) AS distinct_rows,
+        count(*) FILTER (WHERE pid IS NOT NULL AND pid NOT IN (SELECT pid FROM dup)) AS loaded,
+        count(*) FILTER (WHERE pid IS NULL OR pid IN (SELECT pid FROM dup)) AS quarantined
+      FROM p GROUP BY 1),
+r AS (SELECT source_file, count(*) AS rows FROM house_records GROUP BY 1)
+SELECT r.source_file, r.rows, f.distinct_rows, f.loaded, f.quarantined FROM r JOIN f USING (source_file)"""
+
+# Validity intervals of every event.
+UPDATE_HISTORY_VERSIONS_SQL = """WITH e AS (SELECT DISTINCT * FROM house_updates)
+SELECT update_id, house_id, timezone('UTC', changed_at) AS valid_from,
+  timezone('UTC', lead(changed_at) OVER w) AS valid_to, op = 'delete' AS is_deleted,
+  lead(update_id) OVER w IS NULL AS is_current,
+  maintenance_year, square, population, communal_service_id, description
+FROM e WINDOW w AS (PARTITION BY house_id ORDER BY changed_at, update_id)"""
+
+# Events naming buildings the loaded register lacks, per operation.
+UPDATE_UNKNOWN_TARGETS_SQL = _with_loaded(
+    """, e AS (SELECT DISTINCT * FROM house_updates)
+SELECT op, count(*) AS events, count(DISTINCT house_id) AS houses FROM e
+WHERE house_id NOT IN (SELECT house_id FROM loaded) GROUP BY op"""
+)
+
+# MD5 of each delivered file against its published checksum.
+FILE_CHECKSUMS_SQL = """SELECT file_name, md5(content) AS md5,
+  CASE WHEN published_md5 IS NULL THEN NULL ELSE md5(content) = lower(published_md5) END AS matches
+FROM register_files"""
+
+# Region spellings without an exact canonical match, with the name they match ignoring case.
+REGION_NAME_MISMATCHES_SQL = _over_clean(
+    r""", t AS (SELECT region AS region_text, count(*) AS rows FROM c WHERE region IS NOT NULL GROUP BY 1),
+k AS (SELECT regexp_replace(lower(region_name), '[\s\xA0]+', ' ', 'g') AS folded, min(region_name) AS canonical_name
+      FROM region_codes GROUP BY 1)
+SELECT t.region_text, t.rows, k.canonical_name FROM t
+LEFT JOIN k ON regexp_replace(lower(t.region_text), '[\s\xA0]+', ' ', 'g') = k.folded
+WHERE t.region_text NOT IN (SELECT region_name FROM region_codes)"""
+)
+
+# The hundred most used description terms.
+DESCRIPTION_TERMS_SQL = _over_clean(
+    r""", t AS (SELECT source_file || '|' || CAST(line_no AS VARCHAR) AS row_key,
+       unnest(regexp_split_to_array(lower(description), '[^\p{L}\p{N}]+')) AS term
+     FROM c WHERE description IS NOT NULL)
+SELECT term, count(*) AS occurrences, count(DISTINCT row_key) AS buildings FROM t WHERE term <> ''
+GROUP BY term ORDER BY occurrences DESC, term LIMIT 100"""
+)
+
+# Full addresses held by two or more ids.
+ADDRESS_DUPLICATES_SQL = _over_clean(
+    r""", p AS (SELECT DISTINCT trim(regexp_replace(lower(full_address), '[\s\xA0]+', ' ', 'g'), ' ') AS normalized_address,
+       house_id FROM c WHERE house_id IS NOT NULL AND full_address IS NOT NULL)
+SELECT normalized_address, count(*) AS buildings, list_sort(list(house_id)) AS house_ids FROM p
+WHERE normalized_address <> '' GROUP BY 1 HAVING count(*) >= 2"""
+)
+
+# Per-region scorecard of size and problems.
+REGION_QUALITY_SCORECARD_SQL = _over_clean(
+    """, dup AS (SELECT house_id FROM c WHERE house_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2),
+s AS (SELECT region, maintenance_year IS NULL AS ny, square IS NULL AS ns,
+        (latitude IS NULL OR longitude IS NULL) AS nc,
+        (house_id IS NULL OR house_id IN (SELECT house_id FROM dup)) AS q,
+        CASE WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN TRUE
+             WHEN latitude = 0 AND longitude = 0 THEN TRUE
+             WHEN latitude BETWEEN 41 AND 82 AND longitude BETWEEN 19 AND 180 THEN FALSE
+             ELSE TRUE END AS ci
+      FROM c)
+SELECT region, count(*) AS rows, count(*) FILTER (WHERE ny) AS missing_years,
+  count(*) FILTER (WHERE ns) AS missing_squares, count(*) FILTER (WHERE nc) AS missing_coordinates,
+  count(*) FILTER (WHERE q) AS quarantined, count(*) FILTER (WHERE ci) AS coordinate_issues,
+  count(*) FILTER (WHERE NOT (ny OR ns OR nc OR q OR ci)) / count(*) AS complete_share
+FROM s GROUP BY region"""
+)
+
+_MERGED = """, w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY house_id ORDER BY changed_at DESC, update_id DESC) AS rn
+                  FROM (SELECT DISTINCT * FROM house_updates)) WHERE rn = 1),
+merged AS (SELECT coalesce(l.house_id, w.house_id) AS house_id,
+    CASE WHEN w.update_id IS NOT NULL THEN w.maintenance_year ELSE l.maintenance_year END AS maintenance_year,
+    CASE WHEN w.update_id IS NOT NULL THEN w.square ELSE l.square END AS square,
+    CASE WHEN w.update_id IS NOT NULL THEN w.population ELSE l.population END AS population,
+    CASE WHEN w.update_id IS NOT NULL THEN w.communal_service_id ELSE l.communal_service_id END AS communal_service_id,
+    CASE WHEN w.update_id IS NOT NULL THEN w.description ELSE l.description END AS description,
+    l.region, l.locality_name, l.address, w.update_id AS last_update_id
+  FROM loaded l FULL OUTER JOIN w ON l.house_id = w.house_id
+  WHERE w.update_id IS NULL OR w.op <> 'delete')
+"""
+
+# The loaded register with the change feed applied.
+UPDATE_MERGE_BATCH_SQL = _with_loaded(_MERGED + "SELECT * FROM merged")
+
+# Buildings added, removed or changed by the feed, with changed field names.
+REGISTER_SNAPSHOT_DIFF_SQL = _with_loaded(
+    _MERGED
+    + """SELECT coalesce(b.house_id, a.house_id) AS house_id,
+  CASE WHEN b.house_id IS NULL THEN 'added' WHEN a.house_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  CASE WHEN b.house_id IS NULL OR a.house_id IS NULL THEN []::VARCHAR[]
+       ELSE list_filter([
+         CASE WHEN b.maintenance_year IS DISTINCT FROM a.maintenance_year THEN 'maintenance_year' END,
+         CASE WHEN b.square IS DISTINCT FROM a.square THEN 'square' END,
+         CASE WHEN b.population IS DISTINCT FROM a.population THEN 'population' END,
+         CASE WHEN b.communal_service_id IS DISTINCT FROM a.communal_service_id THEN 'communal_service_id' END,
+         CASE WHEN b.description IS DISTINCT FROM a.description THEN 'description' END], lambda x: x IS NOT NULL) END
+    AS changed_fields
+FROM loaded b FULL OUTER JOIN merged a ON b.house_id = a.house_id
+WHERE b.house_id IS NULL OR a.house_id IS NULL
+   OR b.maintenance_year IS DISTINCT FROM a.maintenance_year OR b.square IS DISTINCT FROM a.square
+   OR b.population IS DISTINCT FROM a.population OR b.communal_service_id IS DISTINCT FROM a.communal_service_id
+   OR b.description IS DISTINCT FROM a.description"""
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from registerkit.plans import checks, feed, lookups, more_sql, places, statistics
+from registerkit.plans import checks, feed, intake, lookups, more_sql, places, refresh, statistics
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -30,3 +30,23 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[1] for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, getattr(more_sql, sql))
+
+
+MORE_CASES = [
+    (refresh.key_quarantine, "KEY_QUARANTINE_SQL"),
+    (refresh.file_lineage_summary, "FILE_LINEAGE_SUMMARY_SQL"),
+    (feed.update_history_versions, "UPDATE_HISTORY_VERSIONS_SQL"),
+    (feed.update_unknown_targets, "UPDATE_UNKNOWN_TARGETS_SQL"),
+    (intake.file_checksums, "FILE_CHECKSUMS_SQL"),
+    (lookups.region_name_mismatches, "REGION_NAME_MISMATCHES_SQL"),
+    (statistics.description_terms, "DESCRIPTION_TERMS_SQL"),
+    (places.address_duplicates, "ADDRESS_DUPLICATES_SQL"),
+    (checks.region_quality_scorecard, "REGION_QUALITY_SCORECARD_SQL"),
+    (feed.update_merge_batch, "UPDATE_MERGE_BATCH_SQL"),
+    (feed.register_snapshot_diff, "REGISTER_SNAPSHOT_DIFF_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[1] for c in MORE_CASES])
+def test_more_jobs_match_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sf001, getattr(more_sql, sql))
