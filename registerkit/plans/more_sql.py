@@ -251,3 +251,35 @@ WHERE b.house_id IS NULL OR a.house_id IS NULL
    OR b.population IS DISTINCT FROM a.population OR b.communal_service_id IS DISTINCT FROM a.communal_service_id
    OR b.description IS DISTINCT FROM a.description"""
 )
+
+
+def _audit_select(name: str, parsed: str, out_of_range: str = "FALSE") -> str:
+    missing = f"({name} IS NULL OR trim({name}, ' ') = '')"
+    return f"""SELECT '{name}' AS column_name,
+  count(*) FILTER (WHERE {missing}) AS raw_missing,
+  count(*) FILTER (WHERE NOT {missing} AND ({parsed}) IS NULL) AS unparsable,
+  count(*) FILTER (WHERE NOT {missing} AND ({parsed}) IS NOT NULL AND {out_of_range}) AS out_of_range,
+  count(*) FILTER (WHERE NOT {missing} AND ({parsed}) IS NOT NULL AND NOT {out_of_range}) AS parsed
+FROM house_records"""
+
+
+def _num(name: str) -> str:
+    return rf"replace(regexp_replace({name}, '[\s\x0B\xA0]', '', 'g'), ',', '.')"
+
+
+_YEAR = f"try_cast(trunc(try_cast({_num('maintenance_year')} AS DOUBLE)) AS INTEGER)"
+
+# Per numeric column: missing, unparsable, out-of-range and parsed counts (repeats counted).
+NUMERIC_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
+    [
+        _audit_select("house_id", _PARSED_ID),
+        _audit_select("latitude", f"try_cast({_num('latitude')} AS DOUBLE)"),
+        _audit_select("longitude", f"try_cast({_num('longitude')} AS DOUBLE)"),
+        _audit_select("maintenance_year", _YEAR, f"NOT ({_YEAR} BETWEEN 1800 AND 2025)"),
+        _audit_select("square", f"try_cast({_num('square')} AS DOUBLE)"),
+        _audit_select("population", f"try_cast(trunc(try_cast({_num('population')} AS DOUBLE)) AS INTEGER)"),
+        _audit_select(
+            "communal_service_id", f"try_cast(trunc(try_cast({_num('communal_service_id')} AS DOUBLE)) AS BIGINT)"
+        ),
+    ]
+)

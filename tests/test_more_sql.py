@@ -44,6 +44,7 @@ MORE_CASES = [
     (checks.region_quality_scorecard, "REGION_QUALITY_SCORECARD_SQL"),
     (feed.update_merge_batch, "UPDATE_MERGE_BATCH_SQL"),
     (feed.register_snapshot_diff, "REGISTER_SNAPSHOT_DIFF_SQL"),
+    (checks.numeric_parse_audit, "NUMERIC_PARSE_AUDIT_SQL"),
 ]
 
 
