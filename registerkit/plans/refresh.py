@@ -130,7 +130,10 @@ def register_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts(house_records(spark, data_dir)).write.mode("overwrite").parquet(staged_path)
     rows = load_rows(spark.read.parquet(staged_path))
     target = f"{run}/houses"
-    expected = rows.count()
+    check = rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("house_id").alias("ids")).first()
+    if check["rows"] != check["ids"]:
+        raise CheckFailed(f"rows to load carry missing or repeated ids: {check.asDict()}")
+    expected = check["rows"]
     for _ in range(2):
         written = warehouse.replace_table(rows, target)
         if written != expected:
