@@ -188,14 +188,19 @@ def top_rows_above(
 def year_statistics(clean: DataFrame, year: str = "maintenance_year") -> DataFrame:
     """Mean year and exact lower median over rows with a valid year (one row).
 
-    Years are a small discrete domain, so the median comes from per-year counts:
-    one partial aggregation, then a running sum over at most a few hundred rows.
+    Years are a small discrete domain, so both come from per-year counts: one
+    partial aggregation of the register, then a running sum over at most a few
+    hundred rows gives the median and a weighted sum gives the mean.
     """
-    from registerkit.operators.quantiles import discrete_lower_median
-
-    mean = clean.agg(F.avg(year).alias("average_year"))
-    med = discrete_lower_median(clean, year, []).select(F.col("median").cast("int").alias("median_year"))
-    return one_row(mean, med)
+    counts = clean.where(F.col(year).isNotNull()).groupBy(year).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.orderBy(year).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        year, "_c", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(Window.partitionBy()).alias("_n")
+    )
+    return ranked.agg(
+        (F.sum(F.col(year) * F.col("_c")) / F.sum("_c")).alias("average_year"),
+        F.min(F.when(F.col("_cum") >= F.floor((F.col("_n") + 1) / 2), F.col(year))).cast("int").alias("median_year"),
+    )
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
