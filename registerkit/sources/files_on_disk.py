@@ -188,3 +188,28 @@ def transcode_csv(
         .csv(dst)
     )
     return copies.select("file_name", *columns)
+
+
+def verify_checksums(files: DataFrame) -> DataFrame:
+    """MD5 of each delivered file against the published one; raises if any differs.
+
+    Returns ``file_name, md5, matches`` (``matches`` is NULL where nothing was
+    published). The digests are computed by Spark over the file bytes.
+    """
+    from registerkit.operators.quality import CheckFailed
+
+    checked = delivered.md5_matches(files)
+    bad = checked.where(F.col("matches") == F.lit(False)).select("file_name").limit(5).collect()
+    if bad:
+        raise CheckFailed(f"checksum mismatch: {[r['file_name'] for r in bad]}")
+    return checked
+
+
+def read_zip_member(spark: SparkSession, path: str, member: str, encoding: str = "UTF-16LE") -> DataFrame:
+    """Lines of the CSV ``member`` inside each ZIP archive under ``path``.
+
+    Archives are opened in memory, one per task; an archive without the member,
+    or whose member path would leave the archive root, yields no lines.
+    """
+    files = delivered_files(spark, path, member_name=member, encoding=encoding)
+    return delivered.text_lines(delivered.open_files(files))
