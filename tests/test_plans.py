@@ -43,3 +43,15 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.top_regions(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "description" not in scan and "full_address" not in scan
+
+
+def test_hot_groups_are_reduced_before_the_shuffle(spark, sf001):
+    """Per-group winners are pre-aggregated in every map task (partial aggregates)."""
+    for df in (jobs.area_extremes_by_region(spark, sf001), feed.update_latest_state(spark, sf001)):
+        plan = _plan(df)
+        assert "partial_max" in plan and "Exchange hashpartitioning" in plan
+
+
+def test_top_localities_per_region_trim_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.localities_by_region(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
