@@ -99,7 +99,17 @@ def exact_median(
     def at_rank(rank: Column) -> Column:
         return F.min(F.when((F.col("_start") < rank) & (F.col("_cum") >= rank), F.col(value)))
 
-    return ranked.groupBy(*groups).agg(
+    picked = ranked.groupBy(*groups).agg(
         F.first("n").alias("n"),
-        ((at_rank(lower_rank) + at_rank(upper_rank)) / 2).alias("median"),
+        at_rank(lower_rank).alias("_lower"),
+        at_rank(upper_rank).alias("_upper"),
+    )
+    # The sketch's rank bound puts both middle ranks inside the bracket; if that
+    # ever failed, the job stops rather than return a wrong median.
+    missed = F.raise_error(F.lit("median bracket missed the middle ranks; raise the accuracy"))
+    covered = F.col("_lower").isNotNull() & F.col("_upper").isNotNull()
+    return picked.select(
+        *groups,
+        "n",
+        F.when(covered, (F.col("_lower") + F.col("_upper")) / 2).otherwise(missed).alias("median"),
     )
