@@ -283,3 +283,15 @@ NUMERIC_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
         ),
     ]
 )
+
+# Buildings more than 50 km (great circle, radius 6371.0088 km) from their locality's centre.
+FAR_FROM_LOCALITY_SQL = _over_clean(
+    f""", r AS (SELECT * FROM c WHERE region IS NOT NULL AND locality_name IS NOT NULL AND {_LOCATED}),
+m AS (SELECT region, locality_name, avg(latitude) AS clat, avg(longitude) AS clon FROM r GROUP BY 1, 2),
+d AS (SELECT r.source_file, r.line_no, r.house_id, r.region, r.locality_name,
+        2 * 6371.0088 * asin(least(1.0, sqrt(
+          pow(sin(radians(m.clat - r.latitude) / 2), 2)
+          + cos(radians(r.latitude)) * cos(radians(m.clat)) * pow(sin(radians(m.clon - r.longitude) / 2), 2)))) AS distance_km
+      FROM r JOIN m USING (region, locality_name))
+SELECT * FROM d WHERE distance_km > 50"""
+)

@@ -45,6 +45,7 @@ MORE_CASES = [
     (feed.update_merge_batch, "UPDATE_MERGE_BATCH_SQL"),
     (feed.register_snapshot_diff, "REGISTER_SNAPSHOT_DIFF_SQL"),
     (checks.numeric_parse_audit, "NUMERIC_PARSE_AUDIT_SQL"),
+    (places.far_from_locality, "FAR_FROM_LOCALITY_SQL"),
 ]
 
 
