@@ -163,3 +163,6 @@ REGION_AREA_RANKING_SQL = _over_clean(
            FROM c WHERE region IS NOT NULL GROUP BY region)
 SELECT region, buildings, total_area, CAST(rank() OVER (ORDER BY total_area DESC) AS INTEGER) AS area_rank FROM g"""
 )
+
+# Every register row with the cleaning rules applied (nothing removed or merged).
+CLEAN_REGISTER_SQL = CLEANED_REGISTER_SQL.replace("FROM (SELECT DISTINCT * FROM house_records)", "FROM house_records")

@@ -25,6 +25,7 @@ CASES = [
     ("area_range_by_region", "AREA_RANGE_BY_REGION_SQL", True),
     ("localities_by_region", "LOCALITIES_BY_REGION_SQL", False),
     ("region_area_ranking", "REGION_AREA_RANKING_SQL", False),
+    ("clean_register", "CLEAN_REGISTER_SQL", False),
 ]
 
 
