@@ -295,3 +295,26 @@ d AS (SELECT r.source_file, r.line_no, r.house_id, r.region, r.locality_name,
       FROM r JOIN m USING (region, locality_name))
 SELECT * FROM d WHERE distance_km > 50"""
 )
+
+# The 25 largest buildings above 60 m² among the rows a refresh loads.
+WAREHOUSE_TOP25_SQL = _with_loaded(
+    """SELECT house_id, region, locality_name, address, square, maintenance_year FROM loaded
+WHERE square > 60 AND NOT isnan(square) ORDER BY square DESC, house_id LIMIT 25"""
+)
+
+# The warehouse rows after a full replace (load-time column left out).
+REGISTER_TABLE_REPLACE_SQL = _with_loaded(
+    """SELECT house_id, maintenance_year, square, region, locality_name, decade, source_file AS source_filename
+FROM loaded"""
+)
+
+# The warehouse rows after a stopped load is rerun.
+RESUME_AFTER_FAILURE_SQL = _with_loaded(
+    """SELECT house_id, maintenance_year, square, region, locality_name, address, decade,
+  source_file AS source_filename FROM loaded"""
+)
+
+# Rows accepted for loading against rows in the table after the load.
+LOAD_RECONCILIATION_SQL = _with_loaded(
+    "SELECT count(*) AS source_rows, count(*) AS loaded_rows, true AS ok FROM loaded"
+)

@@ -52,3 +52,15 @@ MORE_CASES = [
 @pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[1] for c in MORE_CASES])
 def test_more_jobs_match_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, getattr(more_sql, sql))
+
+
+WAREHOUSE_CASES = [
+    (refresh.warehouse_top25, "WAREHOUSE_TOP25_SQL"),
+    (refresh.register_table_replace, "REGISTER_TABLE_REPLACE_SQL"),
+    (refresh.load_reconciliation, "LOAD_RECONCILIATION_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", WAREHOUSE_CASES, ids=[c[1] for c in WAREHOUSE_CASES])
+def test_warehouse_jobs_match_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sf001, getattr(more_sql, sql))
