@@ -318,3 +318,12 @@ RESUME_AFTER_FAILURE_SQL = _with_loaded(
 LOAD_RECONCILIATION_SQL = _with_loaded(
     "SELECT count(*) AS source_rows, count(*) AS loaded_rows, true AS ok FROM loaded"
 )
+
+# Each change event once (the streamed columns).
+UPDATE_STREAM_DEDUP_SQL = """SELECT DISTINCT update_id, house_id, op, timezone('UTC', changed_at) AS changed_at,
+  timezone('UTC', received_at) AS received_at, source_system FROM house_updates"""
+
+# Events and deletes per UTC event-time hour, late events included.
+UPDATE_STREAM_HOURLY_COUNTS_SQL = """SELECT date_trunc('hour', timezone('UTC', changed_at)) AS window_start,
+  count(*) AS events, count(*) FILTER (WHERE op = 'delete') AS deletes
+FROM (SELECT DISTINCT * FROM house_updates) GROUP BY 1"""
