@@ -2,17 +2,21 @@
 
 Groups (an address, a position) are linked as stars to their smallest member,
 so a group of n ids contributes n - 1 edges, never n² pairs. Components are then
-labelled by iterative min-label propagation with pointer jumping; each round is
-a pair of joins and a partial aggregation, and its result is checkpointed to the
-cluster's checkpoint folder so lineage stays short and a lost executor costs one
-round at most.
+found by turning the edges into stars around each component's smallest node, in
+alternating steps that hang larger neighbours and then smaller ones on the least
+neighbour. The number of rounds grows with the logarithm of the longest chain.
+Every round is written to the cluster's shared folder, which keeps lineage short.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from registerkit.workspace import new_run_dir
+
 
 def star_edges(members: DataFrame, group_cols: list[str] | str, node: str) -> DataFrame:
     """Edges (src, dst) linking every member of a group to the group's smallest node."""
@@ -26,37 +30,44 @@ def star_edges(members: DataFrame, group_cols: list[str] | str, node: str) -> Da
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label every node of an undirected edge list with its component's smallest node.
+def _hang_larger(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least of the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.min("dst").alias("_m"))
+    return (
+        both.where(F.col("dst") > F.col("src"))
+        .join(least, "src")
+        .select(F.col("dst").alias("src"), F.least("_m", "src").alias("dst"))
+        .distinct()
+    )
+
+
+def _hang_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_m"))
+    others = edges.join(least, "src").where(F.col("dst") != F.col("_m")).select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    return others.unionByName(least.select("src", F.col("_m").alias("dst"))).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of an undirected edge list (src, dst) with its component's smallest node.
 
     Returns ``house_id, component_id`` (node, label) for every node that has an
-    edge. Raises if the labels have not settled after ``max_rounds`` rounds.
+    edge to another node, whatever the length of its chains.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
-        F.col("src").alias("node"), "label"
-    )
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        neighbour = (
-            both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), on="dst")
-            .groupBy("src")
-            .agg(F.min("nl").alias("nl"))
-            .select(F.col("src").alias("node"), "nl")
-        )
-        stepped = labels.join(neighbour, on="node", how="left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of the node named by the label.
-        jumped = stepped.join(
-            stepped.select(F.col("node").alias("label"), F.col("label").alias("jl")), on="label", how="left"
-        ).select("node", "old", F.least("label", F.coalesce("jl", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels.select(F.col("node").alias("house_id"), F.col("label").alias("component_id"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    spark = edges.sparkSession
+    folder = new_run_dir(spark, "components")
+    larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    current = edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct()
+    before = None
+    for step in count():
+        current.write.parquet(f"{folder}/{step}")
+        current = spark.read.parquet(f"{folder}/{step}")
+        # Edges are settled when a round leaves the same ones.
+        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+        current = _hang_smaller(_hang_larger(current))
+    roots = current.select(F.col("dst").alias("src"), "dst").distinct()
+    return current.unionByName(roots).select(F.col("src").alias("house_id"), F.col("dst").alias("component_id"))
