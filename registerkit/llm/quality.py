@@ -149,7 +149,7 @@ def with_quality(docs: DataFrame) -> DataFrame:
             F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
             repeated_lines(text).alias("n_dup_lines"),
             repeated_words(F.col("_words")).alias("n_repeat_words"),
-            word_divergence(F.col("_words"), F.size("_words")).alias("word_divergence"),
+            F.when(F.size("_words") > 0, word_divergence(F.col("_words"), F.size("_words"))).alias("word_divergence"),
         ),
     )
     q = F.col("quality")
