@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.text_arrays import binary_column, blocks, ragged
-from registerkit.llm.tokenizing import column_encoder, read_tokenizer, with_end_ids
+from registerkit.llm.tokenizing import ENCODED_BYTES, column_encoder, read_tokenizer, with_end_ids
 from registerkit.workspace import new_run_dir
 
 CAPACITY = 2048
@@ -47,7 +47,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = column_encoder(shipped.value)
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", ENCODED_BYTES):
             ids, bounds = encoder.encode(batch.column("text"))
             ids, bounds = with_end_ids(ids, bounds, end_id)
             size = np.diff(bounds)

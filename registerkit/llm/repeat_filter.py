@@ -1,10 +1,12 @@
 """A count-min filter of repeated values: which hashes may occur twice or more.
 
-Every task sketches its values in cells of two tables; merged over all tasks, a
+Every task sketches its values in the cells of a table; merged over all tasks, a
 cell tells whether it was hit at least twice. Counts are only ever too high, so a
-repeated value always passes and dropping the rest loses nothing. The tables have
-a fixed largest size, which bounds what is merged, collected and broadcast; beyond
-it more single values pass, and results stay the same.
+repeated value always passes and dropping the rest loses nothing. The sketch's rows
+are built one after the other, each with a hash of its own and from the values that
+passed the row before. A table has a fixed largest size, which bounds what is
+merged, collected and broadcast; beyond it more single values pass, and results
+stay the same.
 """
 
 from __future__ import annotations
@@ -20,35 +22,39 @@ from pyspark.sql import functions as F
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.text_arrays import binary_column, blocks
 
-# Two tables of 2**28 cells, one bit each, take 64 MB.
+# A table of 2**28 cells, one bit each, takes 32 MB.
 MAX_CELL_BITS = 28
 SEGMENT_BITS = 16
-_SEEDS = (np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9FB21C651E98DF25))
+# One hash for each row of the sketch.
+_SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95)
 
 
-def cell_bits(docs: DataFrame, text: str = "text", bytes_a_value: int = 3) -> int:
+def cell_bits(docs: DataFrame, text: str = "text", bytes_a_value: int = 2) -> int:
     """Bits that number the cells: about one cell for every few bytes of text, within bounds."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return min(MAX_CELL_BITS, max(SEGMENT_BITS, (size // bytes_a_value).bit_length()))
 
 
-def _cells(values: np.ndarray, table: int, bits: int) -> np.ndarray:
-    return ((values * _SEEDS[table]) >> np.uint64(64 - bits)).astype(np.int64)
+def _cells(values: np.ndarray, row: int, bits: int) -> np.ndarray:
+    return ((values * np.uint64(_SEEDS[row])) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 class RepeatFilter:
-    """Tells which values may occur more than once; ``None`` tables let every value pass."""
+    """Tells which values may occur often; without a table every value passes."""
 
-    def __init__(self, shared: Broadcast | None, bits: int) -> None:
-        self.shared, self.bits = shared, bits
+    def __init__(self, shared: Broadcast | None, row: int, bits: int) -> None:
+        self.shared, self.row, self.bits = shared, row, bits
 
     def __call__(self, values: np.ndarray) -> np.ndarray:
-        passed = np.ones(len(values), bool)
+        if self.shared is None:
+            return np.ones(len(values), bool)
+        cell = _cells(values, self.row, self.bits)
+        return (self.shared.value[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+
+    def free(self) -> None:
+        """Remove the table from the executors."""
         if self.shared is not None:
-            for table, repeated in enumerate(self.shared.value):
-                cell = _cells(values, table, self.bits)
-                passed &= (repeated[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
-        return passed
+            self.shared.destroy()
 
 
 def _merge(least: tuple[int, ...]):
@@ -81,35 +87,29 @@ def repeat_filter(
     """Filters of the hashes that ``values`` takes from blocks of ``docs`` (with a ``text`` column).
 
     One filter for each number in ``least`` passes the hashes that may occur so often.
-
-    Each further round counts only what passed the round before, in fresh tables,
-    so fewer single values share cells with others.
     """
     spark = docs.sparkSession
     ship_library(spark)
-    found = [RepeatFilter(None, bits)]
-    for _ in range(rounds):
+    found = [RepeatFilter(None, 0, bits)]
+    for row in range(rounds):
         before = found[0]
 
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, "text"):
                 hashes = values(block)
-                hashes = hashes[before(hashes)]
-                for table in range(len(_SEEDS)):
-                    cells = np.sort(_cells(hashes, table, bits))
+                cells = np.sort(_cells(hashes[before(hashes)], row, bits))
+                if len(cells):
                     segment, start = np.unique(cells >> SEGMENT_BITS, return_index=True)
-                    if len(cells):
-                        low = (cells & ((1 << SEGMENT_BITS) - 1)).astype(np.uint16)
-                        number = segment + (table << (bits - SEGMENT_BITS))
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(number), binary_column(low, np.append(start, len(low)))], names=["segment", "cells"]
-                        )
+                    low = (cells & ((1 << SEGMENT_BITS) - 1)).astype(np.uint16)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(segment), binary_column(low, np.append(start, len(low)))], names=["segment", "cells"]
+                    )
 
         segments = docs.mapInArrow(sketch, "segment long, cells binary").repartition("segment")
         merged = segments.mapInArrow(_merge(least), "segment long, level long, cells binary")
-        tables = np.zeros((len(least), len(_SEEDS), 1 << (bits - 3)), np.uint8)
-        flat, width = tables.reshape(len(least), -1), 1 << (SEGMENT_BITS - 3)
-        for row in merged.toLocalIterator():
-            flat[row.level, row.segment * width : (row.segment + 1) * width] = np.frombuffer(row.cells, np.uint8)
-        found = [RepeatFilter(spark.sparkContext.broadcast(table), bits) for table in tables]
+        tables, width = np.zeros((len(least), 1 << (bits - 3)), np.uint8), 1 << (SEGMENT_BITS - 3)
+        for part in merged.toLocalIterator():
+            tables[part.level, part.segment * width : (part.segment + 1) * width] = np.frombuffer(part.cells, np.uint8)
+        before.free()
+        found = [RepeatFilter(spark.sparkContext.broadcast(table), row, bits) for table in tables]
     return found

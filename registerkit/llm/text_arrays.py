@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes hashed at a time; bounds the working memory for texts of any length.
-CHUNK = 1 << 21
-BLOCK_BYTES = 4 << 20
+CHUNK = 1 << 19
+BLOCK_BYTES = 2 << 20
 
 _MIX_A = np.uint64(0xFF51AFD7ED558CCD)
 _MIX_B = np.uint64(0xC4CEB9FE1A85EC53)
@@ -64,7 +64,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
         a = int(starts[i])
         j = max(i + 1, int(np.searchsorted(ends, a + CHUNK, side="right")))
         b = int(ends[j - 1])
-        up, down = _powers(base, 1 << max(21, (b - a).bit_length()))
+        up, down = _powers(base, 1 << max(20, (b - a).bit_length()))
         total = np.empty(b - a + 1, np.uint64)
         total[0] = 0
         np.cumsum(values[a:b] * up[: b - a], out=total[1:])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.text_arrays import blocks, sums, text_bytes
-from registerkit.llm.tokenizing import REMEMBERED, column_encoder, load_tokenizer, plain_texts, read_tokenizer
+from registerkit.llm.tokenizing import ENCODED_BYTES, REMEMBERED, column_encoder, load_tokenizer, plain_texts, read_tokenizer
 
 CONTEXT = 2048
 
@@ -105,7 +105,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, context: int = CONTEXT) -
         if definition not in _counters:
             _counters.clear()
             _counters[definition] = TokenCounter(definition, whole)
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", ENCODED_BYTES):
             texts = batch.column("text")
             tokens = _counters[definition].count(texts)
             size = np.diff(text_bytes(texts)[1])

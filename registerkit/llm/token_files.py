@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from registerkit.llm.grammar import Grammar, compress
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.text_arrays import blocks
-from registerkit.llm.tokenizing import column_encoder, load_tokenizer, read_tokenizer, with_end_ids
+from registerkit.llm.tokenizing import ENCODED_BYTES, column_encoder, load_tokenizer, read_tokenizer, with_end_ids
 
-SHARD_BYTES = 8 << 20
 SHARD = pa.schema(
     [
         ("part", pa.int32()),
@@ -62,7 +61,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = column_encoder(shipped.value), TaskContext.get().partitionId(), 0
-        for batch in blocks(batches, "text", SHARD_BYTES):
+        for batch in blocks(batches, "text", ENCODED_BYTES):
             ids, bounds = with_end_ids(*encoder.encode(batch.column("text")), end_id)
             grammar = compress(ids, base)
             width = 2 if base + len(grammar.rules) <= 1 << 16 else 4

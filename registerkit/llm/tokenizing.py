@@ -18,6 +18,10 @@ from registerkit.llm.text_arrays import ragged
 
 # Distinct runs remembered by a Python worker before it starts afresh.
 REMEMBERED = 1_000_000
+# Bytes of text encoded together: each distinct run in them is looked up once.
+ENCODED_BYTES = 12 << 20
+# Plain words encoded as one line of text.
+WORDS_A_LINE = 1000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,6 +72,13 @@ class ColumnEncoder:
     def __init__(self, definition: str) -> None:
         self.tokenizer = load_tokenizer(definition)
         self.by_run = drops_white_space(self.tokenizer)
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        if mark:
+            self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+        # Sentence punctuation that may stand apart from the word before it makes for fewer distinct runs.
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.apart = self.by_run and all(ids(f"word{c} Next{c}") == ids(f"word {c} Next {c}") for c in (*".,;:!?", "?!", "..."))
         self._forget()
 
     def _forget(self) -> None:
@@ -83,6 +94,8 @@ class ColumnEncoder:
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
             return flat, np.concatenate([[0], np.cumsum(lengths)])
+        if self.apart:
+            texts = pc.replace_substring_regex(texts, r"([A-Za-z])([.,;:!?]+\s)", r"\1 \2")
         runs = pc.ascii_split_whitespace(texts)
         coded = runs.flatten().dictionary_encode()
         number = self._numbers(coded.dictionary.to_pylist())
@@ -97,17 +110,33 @@ class ColumnEncoder:
             self._forget()
         new = [r for r in runs if r not in self.seen]
         if new:
+            # Plain words first: they are encoded many at a time.
+            new.sort(key=lambda r: not (r.isascii() and r.isalpha()))
+            ids, lengths = self._encode_runs(new)
             known = len(self.seen)
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.seen.update(zip(new, range(known, known + len(new))))
-            ends = int(self.ends[known]) + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-            self.ends = _room(self.ends, known + len(new) + 1)
-            self.ends[known + 1 : known + len(new) + 1] = ends
-            self.ids = _room(self.ids, int(ends[-1]))
             start = int(self.ends[known])
-            self.ids[start : ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32, int(ends[-1]) - start)
+            self.ends = _room(self.ends, known + len(new) + 1)
+            self.ends[known + 1 : known + len(new) + 1] = start + np.cumsum(lengths)
+            self.ids = _room(self.ids, start + len(ids))
+            self.ids[start : start + len(ids)] = ids
         return np.fromiter(map(self.seen.__getitem__, runs), np.int64, len(runs))
 
+    def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of runs, plain words in front, in a row, and how many each has."""
+        plain = sum(r.isascii() and r.isalpha() for r in runs) if self.ends_word.any() else 0
+        lines = [" ".join(runs[i : min(i + WORDS_A_LINE, plain)]) for i in range(0, plain, WORDS_A_LINE)]
+        found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
+        lengths = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        if len(lengths) != plain:
+            # Some word is more than one pre-token, so its ids can't be told from the next one's.
+            plain, ids, lengths = 0, ids[:0], lengths[:0]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(runs[plain:], add_special_tokens=False)]
+        rest = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(rest.sum()))
+        return np.concatenate([ids, flat]), np.concatenate([lengths, rest])
+
 
 def with_end_ids(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Every text's ids followed by ``end_id``, and the new bounds."""

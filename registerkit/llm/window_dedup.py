@@ -1,10 +1,11 @@
 """Removal of word windows that an earlier document already has.
 
 Word windows are hashed and counted in a count-min filter first. Only windows that
-may repeat are shuffled, and those are grouped exactly by two 64-bit fingerprints,
+may repeat are shuffled, and those are grouped exactly by 96-bit fingerprints,
 so the filter saves work and never loses a repeat. Each block of rows sends one row
 for each window it holds, for its smallest doc_id, so a passage that a third of the
-corpus shares stays a small group.
+corpus shares stays a small group. Only the texts of documents that lose words are
+shuffled, to meet the list of their repeated windows.
 
 NULL and empty texts have no words. Texts shorter than a window keep all words.
 Rows with equal doc_id don't count as earlier than each other; rows without doc_id
@@ -21,10 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registerkit.llm.repeat_filter import cell_bits, repeat_filter
-from registerkit.llm.text_arrays import BASES, Words, blocks, span_hashes, words_of
+from registerkit.llm.text_arrays import BASES, Words, blocks, mix, span_hashes, words_of
+from registerkit.workspace import new_run_dir
 
 WINDOW = 13
 FILTER_ROUNDS = 2
+# Cells that tell which documents lose words: 4 MB whatever their number.
+ID_BITS = 25
 
 
 def window_hashes(words: Words, size: int, base: int = BASES[0]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,11 +81,11 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
             head = np.ones(len(doc), bool)
             head[1:] = first[1:] != first[:-1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(first.view(np.int64)), pa.array(second.view(np.int64)), pa.array(doc), pa.array(~head)],
+                [pa.array(first.view(np.int64)), pa.array((second >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(doc), pa.array(~head)],
                 names=["first", "second", "doc_id", "later"],
             )
 
-    found = docs.where("doc_id IS NOT NULL").mapInArrow(emit, "first long, second long, doc_id long, later boolean")
+    found = docs.where("doc_id IS NOT NULL").mapInArrow(emit, "first long, second int, doc_id long, later boolean")
     # Windows later in their block are settled; they are dealt by doc_id, the others by window.
     key = F.when(F.col("later"), F.col("doc_id")).otherwise(F.col("first"))
     earliest = F.min("doc_id").over(Window.partitionBy(key, "second", "later"))
@@ -99,15 +103,26 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     Windows are judged on the texts as given. Returns ``doc_id, n_words, n_removed,
     text``; ``text`` holds the words kept, joined by single spaces.
     """
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "window-dedup")
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    joined = docs.join(repeated_windows(docs, size), "doc_id", "left")
+    repeated_windows(docs, size).write.parquet(f"{folder}/windows")
+    windows = spark.read.parquet(f"{folder}/windows")
+    ids = lambda block: block.column("doc_id").fill_null(-1).to_numpy(zero_copy_only=False).astype(np.uint64)
+    listed = windows.select("doc_id", F.lit("").alias("text"))
+    (loses,) = repeat_filter(listed, lambda block: mix(ids(block)), ID_BITS, least=(1,))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(loses(mix(ids(batch)))))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             words = words_of(block.column("text"))
             hashes = words.hashes()
             total, removed, kept = np.diff(words.first), [], []
-            for i, (text, windows) in enumerate(zip(block.column("text"), block.column("windows"))):
+            listed = block.column("windows") if "windows" in block.schema.names else pa.nulls(len(block), pa.list_(pa.int64()))
+            for i, (text, windows) in enumerate(zip(block.column("text"), listed)):
                 found = text.as_buffer().to_pybytes().split()
                 if windows.is_valid:
                     own = hashes[words.first[i] : words.first[i + 1]]
@@ -127,4 +142,9 @@ def remove_repeated_windows(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                 names=["doc_id", "n_words", "n_removed", "text"],
             )
 
-    return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, text string")
+    def keep_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return remove(batch.filter(pa.array(~loses(mix(ids(batch))))) for batch in batches)
+
+    schema = "doc_id long, n_words long, n_removed long, text string"
+    losing = docs.mapInArrow(choose, docs.schema).join(windows, "doc_id", "left")
+    return losing.mapInArrow(remove, schema).unionByName(docs.mapInArrow(keep_whole, schema))
