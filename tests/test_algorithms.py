@@ -93,3 +93,11 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src long, dst long")
     got = {r["house_id"]: r["component_id"] for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    nodes = list(range(1500))
+    random.Random(4).shuffle(nodes)
+    chain = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
+    labels = connected_components(chain).collect()
+    assert len(labels) == 1500 and {r["component_id"] for r in labels} == {0}
