@@ -138,32 +138,43 @@ def word_divergence(words: Column, n_words: Column) -> Column:
     return let(counts, lambda found: closest(lambda lang: histogram(found, lang), references))
 
 
-def with_quality(docs: DataFrame) -> DataFrame:
-    """``docs`` with the struct column ``quality``: all measures and the verdict ``kept``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    measured = docs.withColumn("_words", words_in(text)).withColumn(
-        "quality",
-        F.struct(
-            F.size("_words").cast("long").alias("n_words"),
+def quality_of(text: Column) -> Column:
+    """A struct of all measures of a text and the verdict ``kept``.
+
+    One expression whose parts are each computed once a row, also where the
+    optimizer moves it into a filter.
+    """
+    text = F.coalesce(text.cast("string"), F.lit(""))
+
+    def measures(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
             F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
             F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
             repeated_lines(text).alias("n_dup_lines"),
-            repeated_words(F.col("_words")).alias("n_repeat_words"),
-            F.when(F.size("_words") > 0, word_divergence(F.col("_words"), F.size("_words"))).alias("word_divergence"),
-        ),
-    )
-    q = F.col("quality")
-    failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEAT_PERCENT * q["n_words"])
-    by_class = F.when(q["word_chars"] > 0, class_divergence(text, q["word_chars"]))
-    measured = measured.withColumn("quality", q.withField("base_failed", failed).withField("class_divergence", by_class))
-    natural = (
-        (q["word_chars"] < MIN_CLASS_CHARACTERS) | (q["class_divergence"] <= MAX_CLASS_DIVERGENCE)
-    ) & ((q["n_words"] < MIN_HISTOGRAM_WORDS) | (q["word_divergence"] <= MAX_WORD_DIVERGENCE))
-    return measured.withColumn("quality", q.withField("kept", ~q["base_failed"] & natural)).drop("_words")
+            repeated_words(words).alias("n_repeat_words"),
+            F.when(F.size(words) > 0, word_divergence(words, F.size(words))).alias("word_divergence"),
+        )
+
+    def judged(q: Column) -> Column:
+        failed = (q["n_words"] < MIN_WORDS) | (100 * q["n_repeat_words"] > MAX_REPEAT_PERCENT * q["n_words"])
+        by_class = F.when(q["word_chars"] > 0, class_divergence(text, q["word_chars"]))
+        return q.withField("base_failed", failed).withField("class_divergence", by_class)
+
+    def verdict(q: Column) -> Column:
+        natural = (
+            (q["word_chars"] < MIN_CLASS_CHARACTERS) | (q["class_divergence"] <= MAX_CLASS_DIVERGENCE)
+        ) & ((q["n_words"] < MIN_HISTOGRAM_WORDS) | (q["word_divergence"] <= MAX_WORD_DIVERGENCE))
+        return q.withField("kept", ~q["base_failed"] & natural)
+
+    return let(let(let(words_in(text), measures), judged), verdict)
+
+
+def with_quality(docs: DataFrame) -> DataFrame:
+    """``docs`` with the struct column ``quality``: all measures and the verdict ``kept``."""
+    return docs.withColumn("quality", quality_of(F.col("text")))
 
 
 def keep_natural(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their columns as they were."""
-    # The row travels as one column, so none of its names can clash with the measures'.
-    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
-    return with_quality(rows).where("quality.kept").select("row.*")
+    return docs.where(quality_of(F.col("text"))["kept"])
