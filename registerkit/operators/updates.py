@@ -101,26 +101,32 @@ def merge_into_table(table: DataFrame, winners: DataFrame, feed_name: str = "cha
     """Warehouse rows with each building's winning event applied, all columns kept.
 
     As ``merge_latest``, and: ``decade`` follows the new year, rows an event
-    touched get a new ``loaded_at``, buildings the feed inserts carry
+    changed get a new ``loaded_at``, buildings the feed inserts carry
     ``source_filename`` = ``feed_name:<source_system>``, and ``last_update_id``
-    records the applied event. Applying the same winners again changes nothing
-    but ``loaded_at``.
+    and ``last_changed_at`` record the applied event. An event that isn't newer
+    than the recorded one changes nothing, so merging the same winners again, or an
+    older part of the feed, leaves the row as it is. A deleted building leaves no
+    record behind: an older upsert merged later brings it back.
     """
     from registerkit.functions.cleaning import bucket_floor
 
     w = winners.select(
         "house_id",
         F.col("update_id").alias("_uid"),
+        F.col("changed_at").alias("_at"),
         F.col("op").alias("_op"),
         F.col("source_system").alias("_sys"),
         *[F.col(c).alias(f"_{c}") for c in UPDATE_FIELDS],
     )
-    base = table if "last_update_id" in table.columns else table.withColumn(
-        "last_update_id", F.lit(None).cast("long")
-    )
+    base = table
+    for name, kind in (("last_update_id", "long"), ("last_changed_at", "timestamp")):
+        if name not in table.columns:
+            base = base.withColumn(name, F.lit(None).cast(kind))
     joined = base.join(w, on="house_id", how="full_outer")
-    has_event = F.col("_uid").isNotNull()
-    kept = [c for c in base.columns if c not in ("house_id", *UPDATE_FIELDS, "decade", "source_filename", "loaded_at", "last_update_id")]
+    event = F.struct(F.col("_at").alias("at"), F.col("_uid").alias("id"))
+    applied = F.struct(F.col("last_changed_at").alias("at"), F.col("last_update_id").alias("id"))
+    has_event = F.col("_uid").isNotNull() & (event > applied)
+    kept = [c for c in base.columns if c not in ("house_id", *UPDATE_FIELDS, "decade", "source_filename", "loaded_at", "last_update_id", "last_changed_at")]
     year = F.when(has_event, F.col("_maintenance_year")).otherwise(F.col("maintenance_year"))
     return joined.where(~has_event | (F.col("_op") != "delete")).select(
         "house_id",
@@ -130,6 +136,7 @@ def merge_into_table(table: DataFrame, winners: DataFrame, feed_name: str = "cha
         F.coalesce(F.col("source_filename"), F.concat(F.lit(f"{feed_name}:"), F.col("_sys"))).alias("source_filename"),
         F.when(has_event, F.current_timestamp()).otherwise(F.col("loaded_at")).alias("loaded_at"),
         F.when(has_event, F.col("_uid")).otherwise(F.col("last_update_id")).alias("last_update_id"),
+        F.when(has_event, F.col("_at")).otherwise(F.col("last_changed_at")).alias("last_changed_at"),
     )
 
 

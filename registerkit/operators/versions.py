@@ -5,7 +5,7 @@ one task. Instead the events are range-partitioned and sorted by (house_id,
 changed_at, update_id): the range boundaries come from a sample, so a hot
 building's events are spread over several partitions in time order. Each task
 pairs every event with its successor inside its own partition, streaming batch
-by batch; the last event of a partition then takes the first event of the next
+by batch of Arrow columns, which keep every value as it is; the last event of a partition then takes the first event of the next
 non-empty partition, found from a table with one row per partition.
 """
 
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType, TimestampType
@@ -25,37 +26,34 @@ ORDER = ["house_id", "changed_at", "update_id"]
 _COLUMNS = ["update_id", "house_id", "op", "changed_at", *UPDATE_FIELDS]
 
 
-def _pair_with_successor(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pair_with_successor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     pid = TaskContext.get().partitionId()
-    pending: pd.DataFrame | None = None
-    first_uid = None
-    for pdf in batches:
-        if pdf.empty:
+
+    def paired(rows: pa.Table, next_at: pa.ChunkedArray, first: bool, last: bool) -> Iterator[pa.RecordBatch]:
+        n = rows.num_rows
+        rows = rows.append_column("_next_at", next_at)
+        rows = rows.append_column("_pid", pa.array([pid] * n, pa.int32()))
+        rows = rows.append_column("_first", pa.array([first and i == 0 for i in range(n)]))
+        return iter(rows.append_column("_last", pa.array([last] * n)).to_batches())
+
+    # The last row read waits for the batch that holds its successor.
+    pending, first = None, True
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        if first_uid is None:
-            first_uid = pdf["update_id"].iloc[0]
-        frame = pdf if pending is None else pd.concat([pending, pdf], ignore_index=True)
-        same = frame["house_id"].shift(-1) == frame["house_id"]
-        frame = frame.assign(
-            _next_at=frame["changed_at"].shift(-1).where(same),
-            _pid=pid,
-            _first=frame["update_id"] == first_uid,
-            _last=False,
-        )
-        pending = pdf.iloc[-1:].copy()
-        out = frame.iloc[:-1]
-        if not out.empty:
-            yield out
+        rows = pa.Table.from_batches([batch])
+        if pending is not None:
+            rows = pa.concat_tables([pending, rows])
+        done, following, pending = rows.slice(0, rows.num_rows - 1), rows.slice(1), rows.slice(rows.num_rows - 1)
+        if done.num_rows:
+            same = pc.equal(done["house_id"], following["house_id"])
+            none = pa.scalar(None, following["changed_at"].type)
+            yield from paired(done, pc.if_else(same, following["changed_at"], none), first, last=False)
+            first = False
     if pending is not None:
-        tail = pending.assign(
-            _next_at=pd.Series([pd.NaT], index=pending.index, dtype=pending["changed_at"].dtype),
-            _pid=pid,
-            _first=pending["update_id"] == first_uid,
-            _last=True,
-        )
-        yield tail
+        yield from paired(pending, pa.chunked_array([pa.nulls(1, pending["changed_at"].type)]), first, last=True)
 
 
 def history_versions(spark: SparkSession, events: DataFrame, stage_dir: str, partitions: int | None = None) -> DataFrame:
@@ -75,7 +73,7 @@ def history_versions(spark: SparkSession, events: DataFrame, stage_dir: str, par
             StructField("_last", BooleanType()),
         ]
     )
-    ordered.mapInPandas(_pair_with_successor, schema).write.mode("overwrite").parquet(stage_dir)
+    ordered.mapInArrow(_pair_with_successor, schema).write.mode("overwrite").parquet(stage_dir)
     paired = spark.read.parquet(stage_dir)
 
     firsts = paired.where("_first").select("_pid", "house_id", "changed_at")

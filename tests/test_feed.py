@@ -64,15 +64,17 @@ def test_merge_rules(spark):
     assert merged[5]["region"] is None and merged[5]["source_filename"] == "change_feed:bulk_import"
 
 
-def test_merge_twice_changes_nothing(spark):
+def test_merge_twice_changes_nothing(spark, tmp_path):
     events = updates.dedup_events(_feed(spark))
     winners = updates.latest_events(events, ["op", "source_system", *updates.UPDATE_FIELDS])
-    once = updates.merge_into_table(_table(spark), winners)
-    twice = updates.merge_into_table(once, winners)
-    cols = [c for c in once.columns if c != "loaded_at"]
+    updates.merge_into_table(_table(spark), winners).write.parquet(str(tmp_path / "once"))
+    once = spark.read.parquet(str(tmp_path / "once"))
+    older = updates.latest_events(events.where("update_id = 11"), ["op", "source_system", *updates.UPDATE_FIELDS])
     def norm(df):
-        return sorted(str(tuple(r)) for r in df.select(*cols).collect())
-    assert norm(once) == norm(twice)
+        return sorted(str(tuple(r)) for r in df.select(*once.columns).collect())
+    assert norm(once) == norm(updates.merge_into_table(once, winners))
+    # Part of the feed that is older than what the table holds changes nothing either.
+    assert norm(once) == norm(updates.merge_into_table(once, older))
 
 
 def test_batches_in_any_split_match_one_merge(spark):
