@@ -71,12 +71,18 @@ def _text_lines(spark: SparkSession, path: str, encoding: str, line_sep: str) ->
 
 
 def detect_line_sep(spark: SparkSession, path: str, encoding: str = "UTF-16LE") -> str:
-    """``\\r\\n`` when every line of the files under ``path`` ends in CR before LF, else ``\\n``."""
-    lines = _text_lines(spark, path, encoding, "\n")
-    row = lines.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("line").endswith("\r")).alias("cr")
-    ).first()
-    return "\r\n" if row["n"] and row["cr"] == row["n"] else "\n"
+    """``\\r\\n`` when every line of the files under ``path`` ends in CR before LF, else ``\\n``.
+
+    The last line of a file may lack an ending.
+    """
+    cr = F.col("line").endswith("\r")
+    files = _text_lines(spark, path, encoding, "\n").groupBy("file_name").agg(
+        F.count_if(cr).alias("cr"),
+        F.count_if(~cr).alias("bare"),
+        F.max_by((~cr).cast("int"), F.struct("block", "seq")).alias("last_bare"),
+    )
+    row = files.agg(F.sum("cr").alias("cr"), F.sum(F.col("bare") - F.col("last_bare")).alias("bare")).first()
+    return "\r\n" if row["cr"] and not row["bare"] else "\n"
 
 
 def read_csv_strict(
