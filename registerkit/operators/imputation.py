@@ -3,9 +3,9 @@
 A gradient-boosted tree model (Spark ML, absolute loss, so it targets the median
 year) is trained on the rows with a known year. The region enters as a target
 encoding computed with an aggregation over the training rows (its median year),
-so the feature vector stays small whatever the number of regions; locality and
-coordinate features are also available (``featurize``). Area and residents
-enter as numbers; a missing value becomes a sentinel the trees can split on.
+so the feature vector stays small whatever the number of regions. Area and
+residents enter as numbers; a missing value becomes a sentinel the trees can split
+on. Localities and coordinates are left out: on held-out rows they added noise.
 """
 
 from __future__ import annotations
@@ -21,76 +21,42 @@ from pyspark.sql import functions as F
 from registerkit.operators.quantiles import discrete_lower_median
 from registerkit.schema import MAX_YEAR, MIN_YEAR
 
-# Measured on held-out rows, locality encodings and coordinates added noise rather
-# than accuracy, so the model reads the region's median year, area and residents.
 FEATURES = [
     "region_median",
     "log_square",
     "population_f",
 ]
 
-# Strength, in rows, with which a locality's mean year is pulled toward its region's median.
-LOCALITY_PRIOR_ROWS = 20
-
 
 @dataclass
 class Encodings:
     regions: DataFrame
-    localities: DataFrame
     overall_median: float
 
 
 def fit_encodings(train: DataFrame, year: str = "maintenance_year") -> Encodings:
-    """Region median year and shrunk locality mean year from the training rows."""
-    regions = discrete_lower_median(train, year, ["region"]).select(
+    """Each named region's median year, and the median over all training rows."""
+    regions = discrete_lower_median(train.where(F.col("region").isNotNull()), year, ["region"]).select(
         "region", F.col("median").cast("double").alias("region_median")
     )
     overall = discrete_lower_median(train, year, []).first()["median"]
-    loc = train.groupBy("region", "locality_name").agg(
-        F.sum(year).alias("_s"), F.count(F.lit(1)).alias("locality_rows")
-    )
-    loc = loc.join(regions, on="region", how="left").select(
-        "region",
-        "locality_name",
-        "locality_rows",
-        (
-            (F.col("_s") + F.lit(LOCALITY_PRIOR_ROWS) * F.coalesce("region_median", F.lit(float(overall))))
-            / (F.col("locality_rows") + F.lit(LOCALITY_PRIOR_ROWS))
-        ).alias("locality_mean"),
-    )
-    return Encodings(regions, loc, float(overall))
+    return Encodings(regions, float(overall))
 
 
 def featurize(rows: DataFrame, enc: Encodings) -> DataFrame:
-    """Rows with the numeric feature columns the model reads."""
+    """Rows with the numeric feature columns the model reads.
+
+    A row without a region, or of one never seen in training, takes the overall median.
+    """
     sq = F.col("square")
-    regions = enc.regions.withColumnRenamed("region", "_r")
-    loc = enc.localities.withColumnRenamed("region", "_lr").withColumnRenamed("locality_name", "_ll")
-    joined = (
-        rows.join(regions, F.col("region").eqNullSafe(F.col("_r")), "left")
-        .join(
-            loc,
-            F.col("region").eqNullSafe(F.col("_lr")) & F.col("locality_name").eqNullSafe(F.col("_ll")),
-            "left",
-        )
-    )
-    base = F.coalesce(F.col("region_median"), F.lit(enc.overall_median))
-    return joined.select(
+    return rows.join(enc.regions, "region", "left").select(
         *rows.columns,
-        base.alias("region_median"),
-        F.coalesce(F.col("locality_mean"), base).alias("locality_mean"),
-        F.coalesce(F.col("locality_rows"), F.lit(0)).cast("double").alias("locality_rows"),
+        F.coalesce(F.col("region_median"), F.lit(enc.overall_median)).alias("region_median"),
         F.when(sq.isNull() | F.isnan(sq), F.lit(-1.0))
         .otherwise(F.log1p(F.greatest(sq, F.lit(0.0))))
         .alias("log_square"),
         F.coalesce(F.col("population").cast("double"), F.lit(-1.0)).alias("population_f"),
-        F.when(F.isnan("latitude"), None).otherwise(F.col("latitude")).alias("_lat"),
-        F.when(F.isnan("longitude"), None).otherwise(F.col("longitude")).alias("_lon"),
-    ).select(
-        "*",
-        F.coalesce("_lat", F.lit(0.0)).alias("latitude_f"),
-        F.coalesce("_lon", F.lit(0.0)).alias("longitude_f"),
-    ).drop("_lat", "_lon")
+    )
 
 
 def year_model(seed: int = 42) -> Pipeline:

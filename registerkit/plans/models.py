@@ -14,10 +14,10 @@ from registerkit.workspace import new_run_dir
 def year_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the year built for every register row that lacks it.
 
-    The model is trained on rows with a known year, except those whose id ends
-    in 0, which are held out: the model's mean absolute error on them is written
-    next to that of the region-median baseline. The fitted model is saved in the
-    run folder.
+    A first model, trained without the rows whose id ends in 0, is measured on
+    those: its mean absolute error is written next to that of the region-median
+    baseline. The model that fills the missing years is trained on all rows with a
+    known year and saved in the run folder.
     """
     run = new_run_dir(spark, "year_imputation_model")
     clean = cleaned_register(spark, data_dir).where(F.col("house_id").isNotNull())
@@ -26,9 +26,10 @@ def year_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = clean.where(F.col("maintenance_year").isNotNull())
     held_out = (F.col("house_id") % 10) == 0
     train, test = labelled.where(~held_out), labelled.where(held_out)
-    model, enc = imputation.fit(train, stage_dir=f"{run}/training_rows")
+    measured = imputation.fit(train, stage_dir=f"{run}/measured_rows")
+    write_json(imputation.mean_absolute_errors(*measured, test), f"{run}/held_out_error.json")
+    model, enc = imputation.fit(labelled, stage_dir=f"{run}/training_rows")
     model.write().overwrite().save(f"{run}/model")
-    write_json(imputation.mean_absolute_errors(model, enc, test), f"{run}/held_out_error.json")
     missing = clean.where(F.col("maintenance_year").isNull())
     scored = model.transform(imputation.featurize(missing, enc))
     return scored.select("source_file", "line_no", "house_id", imputation.clip_year().alias("predicted_year"))
