@@ -133,6 +133,24 @@ def register_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_catalog_refresh(spark: SparkSession, data_dir: str, name: str = "analytics.houses") -> DataFrame:
+    """Refresh the warehouse as the catalog table ``name``, twice; read it back by name.
+
+    Database and table are created if missing, in the run's folder. A table that
+    exists keeps its definition and place, and all its rows are replaced.
+    """
+    run = new_run_dir(spark, "warehouse_catalog_refresh")
+    verdicts(house_records(spark, data_dir)).write.parquet(f"{run}/staged")
+    rows = load_rows(spark.read.parquet(f"{run}/staged"))
+    warehouse.ensure_table(spark, name, f"{run}/houses", database_location=f"{run}/database")
+    for _ in range(2):
+        written = warehouse.replace_catalog_table(rows, name)
+        loaded = spark.table(name).count()
+        if loaded != written:
+            raise CheckFailed(f"{name} holds {loaded} rows; {written} were loaded")
+    return spark.table(name)
+
+
 def file_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: rows delivered, distinct rows, rows loaded and rows quarantined."""
     raw = house_records(spark, data_dir)
