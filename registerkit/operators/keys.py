@@ -16,21 +16,24 @@ def flag_keys(clean: DataFrame, key: str = "house_id") -> DataFrame:
     its rows to quarantine. The duplicated ids are found with a partial
     aggregation and joined back; that table holds only the conflicting ids, so the
     adaptive planner broadcasts it when it is small and splits a hot id otherwise.
+    Rows without an id join on a hash of their own, which spreads them over all
+    tasks; whatever they meet there, their reason is the missing id.
     """
     dup_ids = (
         clean.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= 2)
-        .select(key, F.lit(True).alias("_dup"))
+        .select(F.col(key).alias("_join"), F.lit(True).alias("_dup"))
     )
-    joined = clean.join(dup_ids, on=key, how="left")
+    spread = clean.withColumn("_join", F.coalesce(F.col(key), F.xxhash64(*clean.columns)))
+    joined = spread.join(dup_ids, on="_join", how="left")
     reason = (
         F.when(F.col(key).isNull(), F.lit(NULL_KEY))
         .when(F.col("_dup"), F.lit(DUPLICATE_KEY))
         .otherwise(F.lit(None).cast("string"))
     )
-    return joined.withColumn("reason", reason).drop("_dup").select(*clean.columns, "reason")
+    return joined.withColumn("reason", reason).select(*clean.columns, "reason")
 
 
 def quarantine_rows(flagged_raw: DataFrame) -> DataFrame:
