@@ -41,10 +41,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}", least=24),
 )
+# A private key reaches from its first line to its last. What stands between two such lines that
+# a text only speaks of is left alone: five plain words in a row are no key. Without a last line
+# the key ends with its long runs of base64 and a short one that doesn't look like a word.
+_GAP = r"(?:\\[rn]|\W)+"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:(?!-----|(?:\s[a-z]+){5}\b)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:{_GAP}(?:Proc-Type|DEK-Info):\s*[^\s\\]+)*(?:{_GAP}[A-Za-z0-9+/=]{{24,}})*"
+    rf"(?:{_GAP}(?=[A-Za-z]*(?:[0-9+/=]|[a-z][A-Z]|[A-Z]{{2}}))"
+    r"(?:(?:[A-Za-z0-9+/=]{4})+(?![\w+/=])|[A-Za-z0-9+/=]+(?=\s*\Z)))?)?"
+)
 # Formats of widely used credentials besides the base rules.
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36}"),
 )
@@ -57,7 +68,7 @@ def trigram_query(pattern: str) -> Query:
     """Trigrams that any match of ``pattern`` must contain, lower-cased.
 
     The expression is read as literal characters, groups of alternatives and
-    optional characters; whatever else stands in it ends the current literal.
+    optional characters or groups; whatever else stands in it ends the current literal.
     """
     query: Query = []
     strings = {""}
@@ -71,8 +82,24 @@ def trigram_query(pattern: str) -> Query:
 
     token = re.compile(r"\(\?\w*:|\(|\)|\||\\x[0-9a-fA-F]{2}|\\.|\[(?:\\.|[^\]])*\]|[*+?]|\{[\d,]*\}|[^\\]", re.S)
     words = re.compile(r"\(([\w|?]+)\)")
+
+    def end_of_part(i: int) -> int:
+        """Where the character or the whole group that begins at ``i`` ends."""
+        depth = 0
+        while True:
+            found = token.match(pattern, i)
+            i = found.end()
+            depth += found[0].startswith("(") - (found[0] == ")")
+            if depth <= 0 or i == len(pattern):
+                return i
+
     i = 0
     while i < len(pattern):
+        end = end_of_part(i)
+        if pattern[i] == "(" and pattern[end : end + 1] in ("?", "*"):
+            flush()
+            i = end + 1
+            continue
         group = words.match(pattern, i)
         if group:
             options = {o for w in group[1].split("|") for o in _optional(w)}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -85,6 +87,30 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert [texts[i] for i in range(len(odd_texts()))] == odd_texts()
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Keys made up for the test: random base64 between the lines that mark a key.
+    rng = random.Random(5)
+    body = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=k)) for k in (64, 64, 64, 22)]
+    body[-1] += "=="
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    sealed = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF0123456789ABCDEF", ""]
+    keys = [[first, *head, *body, *end] for head in ([], sealed) for end in ([last], [])]
+    texts = [f"before {gap.join(key)}{gap}and after it" for key in keys for gap in ("\n", "\r\n", " ", "\\n", "\n    ")]
+    cut = "\n".join([first, *body[:2], body[2][:9]])
+    spoken = f"It begins with {first} and what follows are many lines of text. It ends with {last} as a rule."
+    two = "\n".join([first, *body, "some words", first, *body, last, "the end"])
+    docs = frame(spark, texts + [f"{first}\n{body[0][:17]}", cut, spoken, two])
+    found = [r.text for r in redact_secrets(docs).orderBy("doc_id").collect()]
+    for text, redacted in zip(texts, found):
+        assert redacted.startswith("before [private_key]") and redacted.endswith("and after it")
+        assert not re.search("[A-Za-z0-9+/=]{12}", redacted.replace("private_key", "")), text
+    assert found[-4:-2] == ["[private_key]"] * 2
+    assert "and what follows are many lines of text. It ends with" in found[-2]
+    assert found[-1] == "[private_key]\nsome words\n[private_key]\nthe end"
+    spans = {r.doc_id: r.spans for r in find_secrets(docs).collect()}
+    assert texts[0][spans[0][0].start : spans[0][0].end] == "\n".join(keys[0])
+
+
 def test_leaks_are_found_whole_and_nearly_whole(spark):
     items = [prose(50, 40), prose(51, 15), "three short words", None, "", prose(50, 40)]
     near = prose(50, 40).split()
