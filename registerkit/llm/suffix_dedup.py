@@ -4,10 +4,10 @@ Of all suffixes of all texts only those are kept that begin at minimisers: place
 where the hash of the next words is the least in its surroundings. Any passage of
 ``MIN_WORDS`` words holds such a place, and the same one in every document that has
 the passage. The suffixes are sorted over the cluster by their words' hashes, each
-is compared with its neighbours, and matches are extended to the right and to the
-left. A second sort, by the words before each place, finds the longest extension to
-the left. Suffixes whose leading words occur only once are left out beforehand. A
-passage that a document repeats is reported where it first stands there.
+is compared with the nearest ones of other documents, and matches are extended to the
+right and to the left. A second sort, by the words before each place, finds the
+longest extension to the left. Suffixes whose leading words occur in one text only are
+left out beforehand. A passage that a document repeats is reported wherever it stands.
 
 NULL and empty texts share nothing, nor do rows without doc_id. Rows with equal
 doc_id count as one document; a passage repeated within one document is no match.
@@ -64,13 +64,17 @@ def _suffixes(block: pa.RecordBatch):
     keys[at] = lead
     keep = minimisers(keys)[at]
     at, lead = at[keep], lead[keep]
-    # One suffix of each text for equal leading words: repeats within a text don't count.
-    text = words.text_of_word()[at]
-    order = np.lexsort((at, text, lead))
+    return words, hashes, at, lead, words.text_of_word()[at]
+
+
+def _leads(block: pa.RecordBatch) -> np.ndarray:
+    """The leading hashes of each text's suffixes, equal ones once: repeats within a text don't count."""
+    *_, lead, text = _suffixes(block)
+    order = np.lexsort((text, lead))
+    lead, text = lead[order], text[order]
     new = np.ones(len(order), bool)
-    new[1:] = (lead[order[1:]] != lead[order[:-1]]) | (text[order[1:]] != text[order[:-1]])
-    kept = np.sort(order[new])
-    return words, hashes, at[kept], lead[kept], text[kept]
+    new[1:] = (lead[1:] != lead[:-1]) | (text[1:] != text[:-1])
+    return lead[new]
 
 
 def _context(hashes: np.ndarray, at: np.ndarray, step: int, stop: np.ndarray) -> pa.Array:
@@ -83,7 +87,7 @@ def _context(hashes: np.ndarray, at: np.ndarray, step: int, stop: np.ndarray) ->
 
 def shared_suffixes(docs: DataFrame) -> DataFrame:
     """The kept suffixes whose leading words may occur elsewhere, with the words around."""
-    (passes,) = repeat_filter(docs, lambda block: _suffixes(block)[3], cell_bits(docs, bytes_a_value=12))
+    (passes,) = repeat_filter(docs, _leads, cell_bits(docs, bytes_a_value=12))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -113,35 +117,71 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.cumprod((a == b) & (a != 0), axis=1).sum(axis=1)
 
 
+def _run_starts(rows: pa.RecordBatch) -> np.ndarray:
+    """Where runs of suffixes with equal leading words and of one document begin."""
+    new = np.ones(len(rows), bool)
+    new[1:] = False
+    for name in ("first", "second", "doc_id"):
+        values = rows.column(name).to_numpy()
+        new[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(new)
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of each suffix with the one before and after it, then the task's first and last suffix.
+    """Matches of each suffix with the nearest before and after it that are of other documents.
 
-    Those two have no ``other``; they are compared with those of other tasks later.
+    Then the task's first and last runs, each with the suffix next to it. Those have
+    no ``other``; they are compared with those of other tasks later.
     """
-    edge = first = None
+    names = [*SUFFIX.replace(",", "").split()[::2], "right_words", "left_words", "other"]
+
+    def edge(rows: pa.RecordBatch) -> pa.RecordBatch:
+        none = [pa.nulls(len(rows), t) for t in (pa.int32(), pa.int32(), pa.int64())]
+        return pa.RecordBatch.from_arrays([*rows.columns, *none], names=names)
+
+    # The last run, which may go on in the next batch, and the suffix before it.
+    held: list[pa.RecordBatch] = []
+    begun = False
     for batch in batches:
         if not len(batch):
             continue
-        first = batch.slice(0, 1) if first is None else first
-        rows = pa.Table.from_batches([b for b in (edge, batch) if b is not None]).combine_chunks().to_batches()[0]
-        edge = batch.slice(len(batch) - 1, 1)
-        number = lambda name: rows.column(name).to_numpy(zero_copy_only=False)
-        words = lambda name: np.frombuffer(b"".join(rows.column(name).to_pylist()), ">u4").reshape(-1, SPREAD)
-        lead, check, doc, after, before = number("first"), number("second"), number("doc_id"), words("after"), words("before")
-        i = np.flatnonzero((lead[1:] == lead[:-1]) & (check[1:] == check[:-1]) & (doc[1:] != doc[:-1]))
-        right, left = _common(after[i], after[i + 1]), _common(before[i], before[i + 1])
-        for own, other in ((i, i + 1), (i + 1, i)):
-            found = rows.take(pa.array(own))
-            # The words around are done with.
-            none = pa.nulls(len(own), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*found.columns[:4], none, none, pa.array(right.astype(np.int32)), pa.array(left.astype(np.int32)), pa.array(doc[other])],
-                names=[*found.schema.names, "right_words", "left_words", "other"],
-            )
-    if first is not None:
-        for row in (first, edge):
-            none = [pa.nulls(1, t) for t in (pa.int32(), pa.int32(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*row.columns, *none], names=[*row.schema.names, "right_words", "left_words", "other"])
+        last = [held[-1].slice(len(held[-1]) - 1)] if held else []
+        goes_on = len(_run_starts(pa.concat_batches([*last, batch]))) == 1
+        held.append(batch)
+        if goes_on:
+            continue
+        rows = pa.concat_batches(held)
+        starts = _run_starts(rows)
+        if not begun:
+            yield edge(rows.slice(0, int(starts[1]) + 1))
+            begun = True
+        yield from _matches(rows, starts, names)
+        held = [rows.slice(max(0, int(starts[-1]) - 1))]
+    for rows in held:
+        yield edge(rows)
+
+
+def _matches(rows: pa.RecordBatch, starts: np.ndarray, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Each suffix with the last of the run before its own and the first of the run after it."""
+    number = lambda name: rows.column(name).to_numpy()
+    words = lambda name: np.frombuffer(b"".join(rows.column(name).to_pylist()), ">u4").reshape(-1, SPREAD)
+    lead, check, doc, after, before = number("first"), number("second"), number("doc_id"), words("after"), words("before")
+    run = np.searchsorted(starts, np.arange(len(rows)), side="right") - 1
+    own = np.arange(len(rows))
+    for chosen, other in (
+        (own[run > 0], starts[run[run > 0]] - 1),
+        (own[run < len(starts) - 1], starts[run[run < len(starts) - 1] + 1]),
+    ):
+        same = (lead[chosen] == lead[other]) & (check[chosen] == check[other]) & (doc[chosen] != doc[other])
+        chosen, other = chosen[same], other[same]
+        right, left = _common(after[chosen], after[other]), _common(before[chosen], before[other])
+        found = rows.take(pa.array(chosen))
+        # The words around are done with.
+        none = pa.nulls(len(chosen), pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [*found.columns[:4], none, none, pa.array(right.astype(np.int32)), pa.array(left.astype(np.int32)), pa.array(doc[other])],
+            names=names,
+        )
 
 
 def _neighbour_matches(suffixes: DataFrame, context: str, folder: str) -> DataFrame:
@@ -151,7 +191,7 @@ def _neighbour_matches(suffixes: DataFrame, context: str, folder: str) -> DataFr
     ranged = suffixes.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ranged.mapInArrow(_compare_neighbours, MATCH).write.parquet(folder)
     found = suffixes.sparkSession.read.parquet(folder)
-    # Two rows a task: what lies next to each other across the tasks' bounds.
+    # A few rows a task: what lies next to each other across the tasks' bounds.
     edges = found.where("other IS NULL").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order)
     across = edges.mapInArrow(_compare_neighbours, MATCH)
     columns = ["doc_id", "place", "left_words", "right_words", "other"]

@@ -7,12 +7,13 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from registerkit.llm import shingle_join
 from registerkit.llm.shingle_join import near_duplicates, one_of_each
 from registerkit.llm.signature_tree import similar_groups
-from registerkit.llm.suffix_dedup import shared_passages
+from registerkit.llm.suffix_dedup import _compare_neighbours, shared_passages
 from registerkit.llm.window_dedup import remove_repeated_windows
 from tests.llm.corpus import frame, odd_texts, prose, words
 
@@ -132,3 +133,49 @@ def test_shared_passages_are_found_and_clean_documents_left_alone(spark):
     passage = [r.n_words for r in found if r.doc_id >= len(texts) - 30]
     assert passage == [60] * 30
     assert shared_passages(frame(spark, [])).count() == 0
+
+
+def test_a_passage_is_found_after_a_shorter_quote_of_it(spark):
+    texts, expected = [], set()
+    for k in range(60):
+        passage = prose(1000 + k, 50).split()
+        begin = k % 14
+        quote = passage[begin : begin + 36]
+        ends = lambda name: [f"{name}{k}x{i}" for i in range(40)]
+        expected |= {(len(texts), 76 * (1 + k % 3) + 40, 50), (len(texts) + 1, 40, 50)}
+        texts += [" ".join((quote + ends("a")) * (1 + k % 3) + ends("b") + passage), " ".join(ends("c") + passage + ends("d"))]
+    found = {(r.doc_id, r.start, r.n_words) for r in shared_passages(frame(spark, texts)).collect()}
+    assert found == expected
+
+
+def test_runs_are_compared_across_batches_and_tasks():
+    """However the sorted suffixes are cut, each meets the nearest ones of other documents."""
+    rng = np.random.default_rng(4)
+    rows = sorted(
+        (int(rng.integers(3)), 0, rng.integers(1, 3, 16).astype(">u4").tobytes(), int(rng.choice([1, 1, 1, 1, 2, 3])), place)
+        for place in range(300)
+    )
+    around = np.ones(16, ">u4").tobytes()
+    names = ["first", "second", "doc_id", "place", "after", "before"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    columns = zip(*((a, b, doc, place, after, around) for a, b, after, doc, place in rows))
+    table = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+    common = lambda a, b: next((i for i in range(16) if a[4 * i : 4 * i + 4] != b[4 * i : 4 * i + 4]), 16)
+    expected = {
+        place: max(common(after, y[2]) for y in rows if y[0] == lead and y[3] != doc) for lead, _, after, doc, place in rows
+    }
+    for tasks, size in ((1, 300), (1, 7), (9, 5), (60, 2), (300, 1)):
+        longest, edges = {}, []
+        for cut in np.array_split(np.arange(300), tasks):
+            part = table.slice(int(cut[0]), len(cut))
+            for found in _compare_neighbours(part.slice(i, size) for i in range(0, len(part), size)):
+                edges += [r for r in found.to_pylist() if r["other"] is None]
+                for r in found.to_pylist():
+                    if r["other"] is not None:
+                        longest[r["place"]] = max(r["right_words"], longest.get(r["place"], 0))
+        edges.sort(key=lambda r: (r["first"], r["after"], r["doc_id"], r["place"]))
+        for found in _compare_neighbours([pa.RecordBatch.from_pylist(edges, table.schema)]):
+            for r in found.to_pylist():
+                if r["other"] is not None:
+                    longest[r["place"]] = max(r["right_words"], longest.get(r["place"], 0))
+        assert longest == expected
