@@ -6,7 +6,8 @@ The fingerprints of items are indexed in ``RADIUS + 1`` blocks of bits: two
 fingerprints at most ``RADIUS`` bits apart agree in at least one block, so looking up
 all blocks finds every item within the radius. The similarity of the shingles,
 weighted by how often they occur, then decides. Windows that hold too few of the
-benchmark's shingles to be similar to any item are skipped before.
+benchmark's shingles to be similar to any item are skipped before. A text shorter than
+an item is compared with it whole, so an item that lacks a few words is found there too.
 
 Words are runs of letters and digits in lower case; a shingle is five words, or all
 of a shorter item's.
@@ -106,7 +107,7 @@ def index_items(ids: list, texts: pa.Array) -> dict[int, ItemsOfLength]:
 
 def _search(words: Words, items: dict[int, ItemsOfLength]) -> Iterator[tuple[int, object, int, int, float]]:
     """Text number, item id, first word, length and similarity of every similar window."""
-    hashes, text = words.hashes(), words.text_of_word()
+    hashes, text, n_words = words.hashes(), words.text_of_word(), np.diff(words.first)
     for size in sorted({min(SHINGLE, n) for n in items}):
         lengths = [n for n in sorted(items) if min(SHINGLE, n) == size]
         known = np.unique(np.concatenate([items[n].bags.reshape(-1) for n in lengths]))
@@ -131,14 +132,20 @@ def _search(words: Words, items: dict[int, ItemsOfLength]) -> Iterator[tuple[int
             start = start[(start >= 0) & (start + n <= len(hashes))]
             start = start[text[start] == text[start + n - 1]]
             start = start[hits[start + count] - hits[start] >= least]
-            for i in range(0, len(start), BATCH):
-                chosen = start[i : i + BATCH]
-                bags = shingles[ragged(chosen, np.full(len(chosen), count))].reshape(-1, count)
-                for window, item in zip(*items[n].near(simhash(bags))):
-                    score = similarity(bags[window], items[n].bags[item])
-                    if score >= PERCENT:
-                        place = int(chosen[window])
-                        yield int(text[place]), items[n].ids[item], place - int(words.first[text[place]]), n, float(score)
+            windows = [(start, n)]
+            whole = np.flatnonzero((n_words >= size) & (n_words < n))
+            common = hits[words.first[whole + 1]] - hits[words.first[whole]]
+            whole = whole[common * (100 + PERCENT) >= PERCENT * (count + n_words[whole] - size + 1)]
+            windows += [(words.first[whole[n_words[whole] == m]], m) for m in np.unique(n_words[whole]).tolist()]
+            for start, m in windows:
+                for i in range(0, len(start), BATCH):
+                    chosen = start[i : i + BATCH]
+                    bags = shingles[ragged(chosen, np.full(len(chosen), m - size + 1))].reshape(len(chosen), -1)
+                    for window, item in zip(*items[n].near(simhash(bags))):
+                        score = similarity(bags[window], items[n].bags[item])
+                        if score >= PERCENT:
+                            place = int(chosen[window])
+                            yield int(text[place]), items[n].ids[item], place - int(words.first[text[place]]), m, float(score)
 
 
 def _shared_items(benchmark: DataFrame) -> Iterator[Broadcast]:

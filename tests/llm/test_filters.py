@@ -130,6 +130,16 @@ def test_leaks_are_found_whole_and_nearly_whole(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(frame(spark, []), benchmark).count() == 0
 
 
+def test_an_item_without_its_last_words_is_found_alone_in_a_text(spark):
+    items = [prose(70, 59), prose(71, 30)]
+    part = lambda item, a, b: " ".join(items[item].split()[a:b])
+    texts = [part(0, 0, 57), part(0, 3, 59), part(1, 0, 28), part(0, 0, 40), prose(72, 57), part(1, 0, 4), ""]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {(r.doc_id, r.item_id, r.start, r.n_words, round(r.similarity, 1)) for r in find_leaks(frame(spark, texts), benchmark).collect()}
+    assert found == {(0, 0, 0, 57, 96.4), (1, 0, 0, 56, 94.5), (2, 1, 0, 28, 92.3)}
+    assert {r.doc_id for r in without_leaks(frame(spark, texts), benchmark).collect()} == {3, 4, 5, 6}
+
+
 @pytest.fixture(scope="module")
 def toxic_docs(spark):
     # Mild invented insults mark the toxic examples.
