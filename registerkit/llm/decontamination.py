@@ -36,9 +36,9 @@ SHINGLE = 5
 PERCENT = 80
 # Bags that are just similar enough differ in 10 bits on average; 20 is over three deviations more.
 RADIUS = 20
-# Items of up to 10,000 characters each, so at most some tens of megabytes, go to every task at a time.
+# Items of up to 2,000 words each, so at most some tens of megabytes, go to every task at a time.
 ITEMS_A_BLOCK = 2000
-ITEM_CHARACTERS = 10_000
+ITEM_WORDS = 2000
 BATCH = 4096
 
 _EDGES = np.linspace(0, 64, RADIUS + 2).astype(int)
@@ -151,11 +151,15 @@ def _search(words: Words, items: dict[int, ItemsOfLength]) -> Iterator[tuple[int
 def _shared_items(benchmark: DataFrame) -> Iterator[Broadcast]:
     """The benchmark in blocks of bounded size, indexed and broadcast one after the other."""
     spark = benchmark.sparkSession
-    items = benchmark.select(F.col("item_id"), F.col("text").cast("string")).where("text IS NOT NULL")
-    # Longer items are cut into parts, each of which is looked for.
-    parts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / ITEM_CHARACTERS).cast("int"))
-    items = items.where("text != ''").select("item_id", "text", F.explode(parts).alias("part"))
-    items = items.withColumn("text", F.substr("text", F.col("part") * ITEM_CHARACTERS + 1, F.lit(ITEM_CHARACTERS)))
+    words = F.array_remove(F.split(F.col("text").cast("string"), r"[\x00-\x7F&&[^A-Za-z0-9]]+"), "")
+    items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
+    # Longer items are cut between words into equal parts, each of which is looked for: a short
+    # rest would stand in documents that have nothing to do with the item.
+    items = items.withColumn("parts", F.ceil(F.size("words") / ITEM_WORDS).cast("int"))
+    items = items.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    bound = lambda part: F.floor(part * F.size("words") / F.col("parts")).cast("int")
+    begin, end = bound(F.col("part")), bound(F.col("part") + 1)
+    items = items.select("item_id", "part", F.array_join(F.slice("words", begin + 1, end - begin), " ").alias("text"))
     blocks_needed = max(1, -(-items.count() // ITEMS_A_BLOCK))
     for block in range(blocks_needed):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "part"), F.lit(blocks_needed)) == block).toArrow().combine_chunks()

@@ -140,6 +140,17 @@ def test_an_item_without_its_last_words_is_found_alone_in_a_text(spark):
     assert {r.doc_id for r in without_leaks(frame(spark, texts), benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_long_items_leave_no_short_rest(spark):
+    long = prose(80, 4500)
+    items = ["z" * 10_000 + " the", f"{prose(81, 3000)[:10_000].rsplit(' ', 1)[0]:-<10000} the", long]
+    # The third text holds the second of the long item's three parts.
+    texts = ["the", prose(82, 300) + " the end", " ".join(long.split()[1400:3200]), long, f"{prose(83, 50)} {long}"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, texts), benchmark).collect()}
+    assert found == {(2, 2), (3, 2), (4, 2)}
+    assert {r.doc_id for r in without_leaks(frame(spark, texts), benchmark).collect()} == {0, 1}
+
+
 @pytest.fixture(scope="module")
 def toxic_docs(spark):
     # Mild invented insults mark the toxic examples.
