@@ -20,12 +20,21 @@ from registerkit.llm.token_counts import count_tokens
 from registerkit.llm.token_files import read_token_files, write_token_files
 from registerkit.llm.tokenizing import tokenizer_file
 from registerkit.llm.toxicity import held_out, score_toxicity, train
+from registerkit.llm.url_filter import Rule, judge_urls
 from registerkit.llm.window_dedup import remove_repeated_windows
 from registerkit.sources.tables import read_table
 from registerkit.workspace import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
 
+# Hosts and parts of them whose pages are known to be wanted or not.
+URL_RULES = [
+    Rule("net", "/", "block"),
+    Rule("example.net", "/en/", "allow"),
+    Rule("example.com", "/de/", "block"),
+    Rule("org", "/fr/", "allow"),
+]
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 2048-token context."""
@@ -92,3 +101,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path and verdict of every page's address, with the rule that decided, if any."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
