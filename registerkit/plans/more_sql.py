@@ -122,7 +122,7 @@ HOT_HOUSE_UPDATE_RATES_SQL = """SELECT house_id, count(*) AS events, timezone('U
 GROUP BY house_id ORDER BY events DESC, house_id LIMIT 20"""
 
 
-def _with_loaded(body: str) -> str:
+def with_loaded(body: str) -> str:
     """Cleaned distinct rows ``c`` and the rows a refresh loads, ``loaded`` (ids on one row only)."""
     return _over_clean(
         """, loaded AS (SELECT * FROM c WHERE house_id IN (
@@ -160,7 +160,7 @@ SELECT update_id, house_id, timezone('UTC', changed_at) AS valid_from,
 FROM e WINDOW w AS (PARTITION BY house_id ORDER BY changed_at, update_id)"""
 
 # Events naming buildings the loaded register lacks, per operation.
-UPDATE_UNKNOWN_TARGETS_SQL = _with_loaded(
+UPDATE_UNKNOWN_TARGETS_SQL = with_loaded(
     """, e AS (SELECT DISTINCT * FROM house_updates)
 SELECT op, count(*) AS events, count(DISTINCT house_id) AS houses FROM e
 WHERE house_id NOT IN (SELECT house_id FROM loaded) GROUP BY op"""
@@ -230,10 +230,10 @@ merged AS (SELECT coalesce(l.house_id, w.house_id) AS house_id,
 """
 
 # The loaded register with the change feed applied.
-UPDATE_MERGE_BATCH_SQL = _with_loaded(_MERGED + "SELECT * FROM merged")
+UPDATE_MERGE_BATCH_SQL = with_loaded(_MERGED + "SELECT * FROM merged")
 
 # Buildings added, removed or changed by the feed, with changed field names.
-REGISTER_SNAPSHOT_DIFF_SQL = _with_loaded(
+REGISTER_SNAPSHOT_DIFF_SQL = with_loaded(
     _MERGED
     + """SELECT coalesce(b.house_id, a.house_id) AS house_id,
   CASE WHEN b.house_id IS NULL THEN 'added' WHEN a.house_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
@@ -297,25 +297,25 @@ SELECT * FROM d WHERE distance_km > 50"""
 )
 
 # The 25 largest buildings above 60 m² among the rows a refresh loads.
-WAREHOUSE_TOP25_SQL = _with_loaded(
+WAREHOUSE_TOP25_SQL = with_loaded(
     """SELECT house_id, region, locality_name, address, square, maintenance_year FROM loaded
 WHERE square > 60 AND NOT isnan(square) ORDER BY square DESC, house_id LIMIT 25"""
 )
 
 # The warehouse rows after a full replace (load-time column left out).
-REGISTER_TABLE_REPLACE_SQL = _with_loaded(
+REGISTER_TABLE_REPLACE_SQL = with_loaded(
     """SELECT house_id, maintenance_year, square, region, locality_name, decade, source_file AS source_filename
 FROM loaded"""
 )
 
 # The warehouse rows after a stopped load is rerun.
-RESUME_AFTER_FAILURE_SQL = _with_loaded(
+RESUME_AFTER_FAILURE_SQL = with_loaded(
     """SELECT house_id, maintenance_year, square, region, locality_name, address, decade,
   source_file AS source_filename FROM loaded"""
 )
 
 # Rows accepted for loading against rows in the table after the load.
-LOAD_RECONCILIATION_SQL = _with_loaded(
+LOAD_RECONCILIATION_SQL = with_loaded(
     "SELECT count(*) AS source_rows, count(*) AS loaded_rows, true AS ok FROM loaded"
 )
 
