@@ -31,6 +31,11 @@ def house_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "house_records")
 
 
+def municipal_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipal offices' own register, with the columns of ``house_records`` and ids of its own."""
+    return read_table(spark, data_dir, "municipal_records")
+
+
 def house_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings change feed, one row per delivered event."""
     return read_table(spark, data_dir, "house_updates")
