@@ -327,3 +327,18 @@ UPDATE_STREAM_DEDUP_SQL = """SELECT DISTINCT update_id, house_id, op, timezone('
 UPDATE_STREAM_HOURLY_COUNTS_SQL = """SELECT date_trunc('hour', timezone('UTC', changed_at)) AS window_start,
   count(*) AS events, count(*) FILTER (WHERE op = 'delete') AS deletes
 FROM (SELECT DISTINCT * FROM house_updates) GROUP BY 1"""
+
+# The nearest well-located building with an official region, by comparing all of them.
+REGION_BACKFILL_SQL = _over_clean(
+    f""", r AS (SELECT region_name, min(region_code) AS region_code FROM region_codes GROUP BY 1),
+l AS (SELECT c.*, region_name IS NOT NULL AS known FROM c LEFT JOIN r ON region = region_name WHERE {_LOCATED}),
+p AS (SELECT latitude, longitude, min(region) AS region FROM l WHERE known GROUP BY 1, 2),
+d AS (SELECT u.source_file, u.line_no, p.region, 2 * 6371.0088 * asin(least(1, sqrt(
+        sin(radians(p.latitude - u.latitude) / 2) ** 2
+        + cos(radians(u.latitude)) * cos(radians(p.latitude)) * sin(radians(p.longitude - u.longitude) / 2) ** 2))) AS km
+      FROM l u, p WHERE NOT u.known),
+n AS (SELECT source_file, line_no, min({{'km': km, 'region': region}}) AS best FROM d GROUP BY 1, 2)
+SELECT l.source_file, l.line_no, l.house_id, l.region AS region_text, n.best.region AS nearest_region, r.region_code, n.best.km AS distance_km
+FROM l LEFT JOIN n ON l.source_file = n.source_file AND l.line_no = n.line_no LEFT JOIN r ON r.region_name = n.best.region
+WHERE NOT l.known"""
+)
