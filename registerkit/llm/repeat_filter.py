@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registerkit.llm.shipping import ship_library
-from registerkit.llm.text_arrays import binary_column, blocks
+from registerkit.llm.text_arrays import binary_column, blocks, mix
 
 # A table of 2**28 cells, one bit each, takes 32 MB.
 MAX_CELL_BITS = 28
 SEGMENT_BITS = 16
+# Cells for the ids of documents: 4 MB.
+ID_BITS = 25
 # One hash for each row of the sketch.
 _SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95)
 
@@ -77,6 +79,24 @@ def _merge(least: tuple[int, ...]):
     return merge
 
 
+def split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose doc_id may be among ``ids``, and those whose doc_id isn't.
+
+    Only the former need to be joined with ``ids``, so the texts of the latter stay where they are.
+    """
+    numbers = lambda rows: mix(rows.column("doc_id").cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False).view(np.uint64))
+    (listed,) = repeat_filter(ids.select("doc_id", F.lit("").alias("text")), numbers, ID_BITS, least=(1,))
+
+    def choose(wanted: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(listed(numbers(batch)) == wanted))
+
+        return docs.mapInArrow(pick, docs.schema)
+
+    return choose(True), choose(False)
+
+
 def repeat_filter(
     docs: DataFrame,
     values: Callable[[pa.RecordBatch], np.ndarray],

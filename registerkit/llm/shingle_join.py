@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerkit.llm.repeat_filter import cell_bits, repeat_filter
+from registerkit.llm.repeat_filter import cell_bits, repeat_filter, split_by_id
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.signature_tree import Links, SignatureTree
 from registerkit.llm.text_arrays import BASES, binary_column, blocks, span_hashes, sums, words_of
@@ -179,7 +179,8 @@ def _links(docs: DataFrame, families: DataFrame, percent: int, folder: str) -> D
     # A family of up to FAMILY sets is one part; others have parts of half as many.
     parts = F.when(F.col("size") <= FAMILY, 1).otherwise(F.ceil(F.col("size") / (FAMILY // 2))).cast("int")
     families = families.join(sizes.select("family", parts.alias("parts")), "family")
-    _sets_of(docs.join(families, "doc_id")).write.parquet(f"{folder}/families")
+    likely, _ = split_by_id(docs, families)
+    _sets_of(likely.join(families, "doc_id")).write.parquet(f"{folder}/families")
     rows = spark.read.parquet(f"{folder}/families")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     # Each part meets every other part once, and itself in those meetings.
@@ -198,4 +199,7 @@ def _links(docs: DataFrame, families: DataFrame, percent: int, folder: str) -> D
 def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that of the smallest doc_id; all columns stay."""
     found = near_duplicates(docs, percent).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found.write.parquet(path := f"{new_run_dir(docs.sparkSession, 'near-duplicates')}/dropped")
+    found = docs.sparkSession.read.parquet(path)
+    likely, others = split_by_id(docs, found)
+    return others.unionByName(likely.join(found, "doc_id", "left_anti").select(*docs.columns))
