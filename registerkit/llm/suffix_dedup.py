@@ -198,12 +198,49 @@ def _neighbour_matches(suffixes: DataFrame, context: str, folder: str) -> DataFr
     return found.unionByName(across).where("other IS NOT NULL").select(*columns)
 
 
+def _places(matches: DataFrame, suffixes: DataFrame, folder: str) -> DataFrame:
+    """``doc_id, a, b, other``: around each kept suffix the words in a shared passage of MIN_WORDS words.
+
+    A match that is long enough is such a passage itself. Where the longest extensions to
+    both sides reach further than those matches, they come from different documents. Such
+    a suffix is compared, by all passages around it, with every suffix that has its leading words.
+    """
+    begin, end = F.col("place") - F.col("left_words"), F.col("place") + LEAD + F.col("right_words")
+    long = end - begin >= MIN_WORDS
+    matches.groupBy("doc_id", "place").agg(
+        F.min(begin).alias("least"), F.max(end).alias("most"),
+        F.min(F.when(long, begin)).alias("a"), F.max(F.when(long, end)).alias("b"), F.min(F.when(long, F.col("other"))).alias("other"),
+    ).write.parquet(f"{folder}/places")
+    places = suffixes.sparkSession.read.parquet(f"{folder}/places")
+    open_ends = places.where(f"most - least >= {MIN_WORDS} AND (a IS NULL OR least < a OR most > b)").select("doc_id", "place")
+
+    leads = suffixes.join(open_ends, ["doc_id", "place"]).select("first", "second").distinct()
+    around = MIN_WORDS - LEAD
+    words = lambda side, n: F.substring(side, F.lit(1), 4 * n)
+    # Past a text's end the words around are zeros.
+    there = lambda side, n: (n == 0) | (F.substring(side, 4 * n - 3, F.lit(4)) != F.lit(bytes(4)))
+    left, right = F.col("left"), around - F.col("left")
+    passages = (
+        suffixes.join(leads, ["first", "second"], "left_semi").withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(around))))
+        .where(there("before", left) & there("after", right))
+        .select("doc_id", "place", "left", F.xxhash64("first", "second", "left", words("before", left), words("after", right)).alias("key"))
+    )
+    owners = passages.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    start, other = F.col("place") - left, F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    proven = (
+        passages.join(open_ends, ["doc_id", "place"], "left_semi").join(owners, "key").groupBy("doc_id", "place")
+        .agg(F.min(start).alias("a"), (F.max(start) + MIN_WORDS).alias("b"), F.min(other).alias("other"))
+    )
+    spans = ["doc_id", "a", "b", "other"]
+    return places.where("a IS NOT NULL").select(spans).unionByName(proven.select(spans))
+
+
 def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Passages of ``min_words`` words or more that another document has too.
+    """The words that lie in a passage of MIN_WORDS words which another document has too.
 
-    Returns ``doc_id, start, n_words, other_doc_id``: word positions from 0, and a
-    document that shares the passage or part of it. Documents that share nothing
-    have no row.
+    Returns ``doc_id, start, n_words, other_doc_id`` for each run of ``min_words`` such
+    words or more: word positions from 0, and a document that shares one of the run's
+    passages. Documents that share nothing have no row.
     """
     if min_words < MIN_WORDS:
         raise ValueError(f"passages shorter than {MIN_WORDS} words may hold no kept suffix")
@@ -215,11 +252,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     matches = _neighbour_matches(suffixes, "after", f"{folder}/right").unionByName(
         _neighbour_matches(suffixes, "before", f"{folder}/left")
     )
-    longest = matches.groupBy("doc_id", "place").agg(
-        F.max("left_words").alias("l"), F.max("right_words").alias("r"), F.min("other").alias("other")
-    )
-    span = F.struct((F.col("place") - F.col("l")).alias("a"), (F.col("place") + LEAD + F.col("r")).alias("b"), "other")
-    spans = longest.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    span = F.struct(F.col("a").cast("int").alias("a"), F.col("b").cast("int").alias("b"), "other")
+    spans = _places(matches, suffixes, folder).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
     # Join spans that touch; a document has few, as only kept suffixes make them.
     def join(runs, s):

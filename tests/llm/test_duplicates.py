@@ -148,6 +148,28 @@ def test_a_passage_is_found_after_a_shorter_quote_of_it(spark):
     assert found == expected
 
 
+def test_only_words_of_shared_passages_are_reported(spark):
+    """Parts of a text stand in different documents, so that long extensions meet that no one document has."""
+    rng, texts = random.Random(12), []
+    for k in range(80):
+        text = [f"w{k}x{i}" for i in range(90)]
+        texts.append(" ".join(text))
+        for copy in range(3):
+            begin = rng.randint(0, 45)
+            part = text[begin : begin + rng.randint(36, 58)]
+            texts.append(" ".join([f"l{k}x{copy}x{i}" for i in range(rng.randint(0, 30))] + part + [f"r{k}x{copy}"] * rng.randint(0, 9)))
+    holders = defaultdict(set)
+    for i, text in enumerate(texts):
+        for at in range(len(text.split()) - 49):
+            holders[tuple(text.split()[at : at + 50])].add(i)
+    expected = {
+        (i, at + n) for i, text in enumerate(texts) for at in range(len(text.split()) - 49)
+        if len(holders[tuple(text.split()[at : at + 50])]) > 1 for n in range(50)
+    }
+    found = shared_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.start + n) for r in found for n in range(r.n_words)} == expected
+
+
 def test_runs_are_compared_across_batches_and_tasks():
     """However the sorted suffixes are cut, each meets the nearest ones of other documents."""
     rng = np.random.default_rng(4)
