@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.text_arrays import binary_column, blocks, ragged
-from registerkit.llm.tokenizing import ENCODED_BYTES, column_encoder, read_tokenizer, with_end_ids
+from registerkit.llm.tokenizing import ENCODED_BYTES, column_encoder, load_tokenizer, read_tokenizer, with_end_ids
 from registerkit.workspace import new_run_dir
 
 CAPACITY = 2048
@@ -35,15 +35,21 @@ POPULATION = 6
 WELL_FILLED = 0.995
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY, id_bytes: int = 4
+) -> DataFrame:
     """The ids of every whole text and ``end_id``, longer documents cut into pieces.
 
     Returns ``doc_id, piece, start, length, ids`` with ids as little-endian unsigned
-    32-bit integers; every piece but a document's last has ``capacity`` ids. NULL
-    and empty texts give one piece that holds the end id.
+    integers of ``id_bytes`` bytes (2 will do for vocabularies of up to 65,536 ids); every
+    piece but a document's last has ``capacity`` ids. NULL and empty texts give one piece
+    that holds the end id.
     """
     ship_library(docs.sparkSession)
-    shipped = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    definition = read_tokenizer(tokenizer_path)
+    if max(load_tokenizer(definition).get_vocab_size(with_added_tokens=True), end_id + 1) > 1 << 8 * id_bytes:
+        raise ValueError(f"the vocabulary's ids don't fit in {id_bytes} bytes")
+    shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = column_encoder(shipped.value)
@@ -62,7 +68,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
                     pa.array(piece.astype(np.int32)),
                     pa.array(start),
                     pa.array(length),
-                    binary_column(ids, np.append(bounds[doc] + start, bounds[-1])),
+                    binary_column(ids.astype(f"<u{id_bytes}"), np.append(bounds[doc] + start, bounds[-1])),
                 ],
                 names=["doc_id", "piece", "start", "length", "ids"],
             )
