@@ -47,8 +47,8 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token pieces with their ids, placed in sequences of 2048 tokens."""
-    return pack_pieces(cut_pieces(docs, tokenizer_file(TOKENIZER), end_id=0))
+    """The documents' token pieces with their ids (2 bytes each), placed in sequences of 2048 tokens."""
+    return pack_pieces(cut_pieces(docs, tokenizer_file(TOKENIZER), end_id=0, id_bytes=2))
 
 
 STAGES = [
