@@ -20,6 +20,8 @@ from registerkit.llm.text_arrays import ragged
 REMEMBERED = 1_000_000
 # Bytes of text encoded together: each distinct run in them is looked up once.
 ENCODED_BYTES = 8 << 20
+# New runs given to the tokenizer at a time; what it returns for each takes far more room than the ids.
+ENCODED_RUNS = 20_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -97,9 +99,9 @@ class ColumnEncoder:
     def _numbers(self, runs: list[str]) -> np.ndarray:
         if len(self.seen) > REMEMBERED:
             self._forget()
-        new = [r for r in runs if r not in self.seen]
-        if new:
-            known = len(self.seen)
+        unknown = [r for r in runs if r not in self.seen]
+        for at in range(0, len(unknown), ENCODED_RUNS):
+            new, known = unknown[at : at + ENCODED_RUNS], len(self.seen)
             found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.seen.update(zip(new, range(known, known + len(new))))
             ends = int(self.ends[known]) + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
