@@ -342,3 +342,23 @@ SELECT l.source_file, l.line_no, l.house_id, l.region AS region_text, n.best.reg
 FROM l LEFT JOIN n ON l.source_file = n.source_file AND l.line_no = n.line_no LEFT JOIN r ON r.region_name = n.best.region
 WHERE NOT l.known"""
 )
+
+# Each flagged row against all sound rows of its locality that share its address, its street, or nothing more.
+COORDINATE_REPAIR_SQL = _over_clean(
+    f""", a AS (SELECT *, trim(regexp_replace(lower(address), '[\\s\\x0B\\x{{A0}}]+', ' ', 'g'), ' ') AS addr,
+  trim(split_part(trim(regexp_replace(lower(address), '[\\s\\x0B\\x{{A0}}]+', ' ', 'g'), ' '), ',', 1), ' ') AS street FROM c),
+bad AS (SELECT a.*, i.issue FROM a JOIN ({COORDINATE_ANOMALIES_SQL}) i USING (source_file, line_no)),
+sound AS (SELECT * FROM a WHERE {_LOCATED}),
+near AS (SELECT b.source_file, b.line_no, s.latitude, s.longitude,
+    CASE WHEN s.addr = b.addr THEN 1 WHEN s.street = b.street THEN 2 ELSE 3 END AS level
+  FROM bad b JOIN sound s ON s.region = b.region AND s.locality_name = b.locality_name WHERE b.issue <> 'swapped'),
+best AS (SELECT source_file, line_no, min(level) AS level FROM near GROUP BY 1, 2),
+m AS (SELECT b.source_file, b.line_no, b.level, avg(latitude) AS latitude, avg(longitude) AS longitude, count(*) AS n
+  FROM best b JOIN near n ON n.source_file = b.source_file AND n.line_no = b.line_no AND n.level <= b.level GROUP BY 1, 2, 3)
+SELECT b.source_file, b.line_no, b.house_id, b.issue,
+  CASE WHEN issue = 'swapped' THEN b.longitude ELSE m.latitude END AS latitude,
+  CASE WHEN issue = 'swapped' THEN b.latitude ELSE m.longitude END AS longitude,
+  CASE WHEN issue = 'swapped' THEN 'exchanged' ELSE ['address', 'street', 'locality'][m.level] END AS basis,
+  coalesce(m.n, 0) AS matched_rows
+FROM bad b LEFT JOIN m ON m.source_file = b.source_file AND m.line_no = b.line_no"""
+)

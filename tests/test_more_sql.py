@@ -46,6 +46,7 @@ MORE_CASES = [
     (feed.register_snapshot_diff, "REGISTER_SNAPSHOT_DIFF_SQL"),
     (checks.numeric_parse_audit, "NUMERIC_PARSE_AUDIT_SQL"),
     (places.far_from_locality, "FAR_FROM_LOCALITY_SQL"),
+    (places.coordinate_repair, "COORDINATE_REPAIR_SQL"),
 ]
 
 
