@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registerkit.llm.repeat_filter import cell_bits, repeat_filter
-from registerkit.llm.text_arrays import BASES, blocks, span_hashes, words_of
+from registerkit.llm.repeat_filter import ID_BITS, cell_bits, repeat_filter
+from registerkit.llm.text_arrays import BASES, blocks, mix, span_hashes, words_of
 from registerkit.workspace import new_run_dir
 
 MIN_WORDS = 50
@@ -194,7 +194,7 @@ def _neighbour_matches(suffixes: DataFrame, context: str, folder: str) -> DataFr
     # A few rows a task: what lies next to each other across the tasks' bounds.
     edges = found.where("other IS NULL").select(*suffixes.columns).coalesce(1).sortWithinPartitions(*order)
     across = edges.mapInArrow(_compare_neighbours, MATCH)
-    columns = ["doc_id", "place", "left_words", "right_words", "other"]
+    columns = ["first", "second", "doc_id", "place", "left_words", "right_words", "other"]
     return found.unionByName(across).where("other IS NOT NULL").select(*columns)
 
 
@@ -207,28 +207,37 @@ def _places(matches: DataFrame, suffixes: DataFrame, folder: str) -> DataFrame:
     """
     begin, end = F.col("place") - F.col("left_words"), F.col("place") + LEAD + F.col("right_words")
     long = end - begin >= MIN_WORDS
-    matches.groupBy("doc_id", "place").agg(
+    suffix = ["first", "second", "doc_id", "place"]
+    matches.groupBy(*suffix).agg(
         F.min(begin).alias("least"), F.max(end).alias("most"),
         F.min(F.when(long, begin)).alias("a"), F.max(F.when(long, end)).alias("b"), F.min(F.when(long, F.col("other"))).alias("other"),
     ).write.parquet(f"{folder}/places")
     places = suffixes.sparkSession.read.parquet(f"{folder}/places")
-    open_ends = places.where(f"most - least >= {MIN_WORDS} AND (a IS NULL OR least < a OR most > b)").select("doc_id", "place")
+    open_ends = places.where(f"most - least >= {MIN_WORDS} AND (a IS NULL OR least < a OR most > b)").select(suffix)
+
+    leads = open_ends.select("first", "second").distinct()
+    # Most suffixes have other leading words and stay out of the join.
+    numbers = lambda rows: mix(rows.column("first").to_numpy().view(np.uint64))
+    (listed,) = repeat_filter(leads.select("first", F.lit("").alias("text")), numbers, ID_BITS, least=(1,))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(listed(numbers(batch))))
 
-    leads = suffixes.join(open_ends, ["doc_id", "place"]).select("first", "second").distinct()
     around = MIN_WORDS - LEAD
     words = lambda side, n: F.substring(side, F.lit(1), 4 * n)
     # Past a text's end the words around are zeros.
     there = lambda side, n: (n == 0) | (F.substring(side, 4 * n - 3, F.lit(4)) != F.lit(bytes(4)))
     left, right = F.col("left"), around - F.col("left")
     passages = (
-        suffixes.join(leads, ["first", "second"], "left_semi").withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(around))))
+        suffixes.mapInArrow(pick, SUFFIX).join(leads, ["first", "second"], "left_semi").withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(around))))
         .where(there("before", left) & there("after", right))
         .select("doc_id", "place", "left", F.xxhash64("first", "second", "left", words("before", left), words("after", right)).alias("key"))
     )
     owners = passages.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     start, other = F.col("place") - left, F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     proven = (
-        passages.join(open_ends, ["doc_id", "place"], "left_semi").join(owners, "key").groupBy("doc_id", "place")
+        passages.join(open_ends.select("doc_id", "place"), ["doc_id", "place"], "left_semi").join(owners, "key").groupBy("doc_id", "place")
         .agg(F.min(start).alias("a"), (F.max(start) + MIN_WORDS).alias("b"), F.min(other).alias("other"))
     )
     spans = ["doc_id", "a", "b", "other"]
