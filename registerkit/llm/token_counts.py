@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.text_arrays import blocks, sums, text_bytes
-from registerkit.llm.tokenizing import ENCODED_BYTES, REMEMBERED, column_encoder, load_tokenizer, plain_texts, read_tokenizer
+from registerkit.llm.tokenizing import ENCODED_BYTES, column_encoder, load_tokenizer, plain_texts, read_tokenizer
 
 CONTEXT = 2048
+# Distinct runs and pre-tokens whose counts a Python worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
 
 
 def whole_tokens(definition: str) -> frozenset[str]:

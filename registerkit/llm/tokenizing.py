@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ import pyarrow.compute as pc
 
 from registerkit.llm.text_arrays import ragged
 
-# Distinct runs remembered by a Python worker before it starts afresh.
-REMEMBERED = 1_000_000
+# Bytes of distinct runs, over a million usual ones, that a Python worker remembers before it starts afresh.
+REMEMBERED_BYTES = 16 << 20
 # Bytes of text encoded together: each distinct run in them is looked up once.
 ENCODED_BYTES = 8 << 20
 # New runs given to the tokenizer at a time; what it returns for each takes far more room than the ids.
@@ -75,7 +76,7 @@ class ColumnEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.seen: dict[str, int] = {}
+        self.seen = pa.array([], pa.string())
         self.ids = np.empty(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 18, np.int64)
 
@@ -85,32 +86,40 @@ class ColumnEncoder:
         if not self.by_run:
             found = [e.ids for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(lengths.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
             return flat, np.concatenate([[0], np.cumsum(lengths)])
         runs = pc.ascii_split_whitespace(texts)
         coded = runs.flatten().dictionary_encode()
-        number = self._numbers(coded.dictionary.to_pylist())
+        number = self._numbers(coded.dictionary)
         word = number[coded.indices.to_numpy()]
         lengths = self.ends[word + 1] - self.ends[word]
         flat = self.ids[ragged(self.ends[word], lengths)]
         bounds = runs.offsets.to_numpy().astype(np.int64)
         return flat, np.concatenate([[0], np.cumsum(lengths)])[bounds - bounds[0]]
 
-    def _numbers(self, runs: list[str]) -> np.ndarray:
-        if len(self.seen) > REMEMBERED:
+    def _numbers(self, runs: pa.Array) -> np.ndarray:
+        """The place of each of the distinct ``runs`` among those seen; new ones are encoded and added."""
+        if self.seen.nbytes > REMEMBERED_BYTES:
             self._forget()
-        unknown = [r for r in runs if r not in self.seen]
+        # An Arrow array takes a tenth of the memory of a dict of strings, and is searched as fast.
+        place = pc.index_in(runs, value_set=self.seen)
+        unknown, known = runs.filter(place.is_null()), len(self.seen)
         for at in range(0, len(unknown), ENCODED_RUNS):
-            new, known = unknown[at : at + ENCODED_RUNS], len(self.seen)
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.seen.update(zip(new, range(known, known + len(new))))
-            ends = int(self.ends[known]) + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-            self.ends = _room(self.ends, known + len(new) + 1)
-            self.ends[known + 1 : known + len(new) + 1] = ends
-            self.ids = _room(self.ids, int(ends[-1]))
-            start = int(self.ends[known])
-            self.ids[start : ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32, int(ends[-1]) - start)
-        return np.fromiter(map(self.seen.__getitem__, runs), np.int64, len(runs))
+            self._learn(unknown.slice(at, ENCODED_RUNS).to_pylist(), known + at)
+        self.seen = pa.concat_arrays([self.seen, unknown])
+        number = place.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        number[number < 0] = np.arange(known, len(self.seen))
+        return number
+
+    def _learn(self, runs: list[str], known: int) -> None:
+        """Append the ids of new runs to those of the ``known`` ones."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
+        start = int(self.ends[known])
+        ends = start + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.ends = _room(self.ends, known + len(runs) + 1)
+        self.ends[known + 1 : known + len(runs) + 1] = ends
+        self.ids = _room(self.ids, int(ends[-1]))
+        self.ids[start : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(ends[-1]) - start)
 
 
 def with_end_ids(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
