@@ -12,8 +12,11 @@ an item is compared with it whole, so an item that lacks a few words is found th
 Words are runs of letters and digits in lower case; a shingle is five words, or all
 of a shorter item's.
 NULL and empty texts hold nothing, and NULL or empty items are never found. Equal
-items are all reported. The benchmark is read in blocks of ``ITEMS_A_BLOCK`` items,
-each of which is broadcast and held against all documents.
+items are all reported. Items of fewer than ``DECISIVE_WORDS`` words, such as "yes", stand
+in texts that have nothing to do with the benchmark: they are reported as short, and no
+document is dropped for them. Longer items are compared whole, whatever their length; the
+work grows with the windows' words, not with windows times item. The benchmark is read in
+blocks of about ``BLOCK_BYTES``, each of which is broadcast and held against all documents.
 """
 
 from __future__ import annotations
@@ -36,10 +39,12 @@ SHINGLE = 5
 PERCENT = 80
 # Bags that are just similar enough differ in 10 bits on average; 20 is over three deviations more.
 RADIUS = 20
-# Items of up to 2,000 words each, so at most some tens of megabytes, go to every task at a time.
-ITEMS_A_BLOCK = 2000
-ITEM_WORDS = 2000
-BATCH = 4096
+# So much text of items goes to every task at a time.
+BLOCK_BYTES = 8 << 20
+# Shorter items don't decide whether a document is dropped.
+DECISIVE_WORDS = 8
+# Shingles whose bits are counted together.
+BATCH = 1 << 18
 
 _EDGES = np.linspace(0, 64, RADIUS + 2).astype(int)
 
@@ -81,11 +86,39 @@ class ItemsOfLength:
         return window[close], item[close]
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity in percent: common over all shingles, each as often as it occurs."""
-    values, which = np.unique(np.concatenate([a, b]), return_inverse=True)
-    n, m = (np.bincount(w, minlength=len(values)) for w in (which[: len(a)], which[len(a) :]))
-    return 100 * np.minimum(n, m).sum() / np.maximum(n, m).sum()
+def window_fingerprints(shingles: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """The fingerprints of the windows of ``count`` shingles at ascending ``starts``.
+
+    Bits are counted once along the text; a window's counts are the difference between its ends.
+    """
+    fresh = np.maximum(starts, np.concatenate([[0], starts[:-1] + count]))
+    lengths = starts + count - fresh
+    covered = shingles[ragged(fresh, lengths)]
+    sums = np.zeros((len(covered) + 1, 64), np.int32)
+    np.cumsum(np.unpackbits(covered.view(np.uint8).reshape(-1, 8), axis=1), axis=0, dtype=np.int32, out=sums[1:])
+    end = np.cumsum(lengths)
+    return np.packbits(2 * (sums[end] - sums[end - count]) > count, axis=1).view(np.uint64).reshape(-1)
+
+
+def similarities(shingles: np.ndarray, starts: np.ndarray, count: int, bag: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity in percent of ``bag`` and the windows at ascending ``starts``.
+
+    Common over all shingles, each as often as it occurs. If the bag holds a shingle k times,
+    an occurrence in the text is common to it and those windows that hold it, but not the k-th
+    occurrence before it. These windows follow each other, so all are counted in one pass.
+    """
+    values, most = np.unique(bag, return_counts=True)
+    part = shingles[starts[0] : starts[-1] + count]
+    which = np.minimum(np.searchsorted(values, part), len(values) - 1)
+    at = np.flatnonzero(values[which] == part)
+    at = at[np.argsort(which[at], kind="stable")]
+    which = which[at]
+    earlier = np.arange(len(at)) - most[which]
+    same = (earlier >= 0) & (which[earlier] == which)
+    begin = np.maximum(np.where(same, at[earlier] + 1, 0), at - count + 1)
+    change = np.bincount(begin, minlength=len(part) + 1) - np.bincount(at + 1, minlength=len(part) + 1)
+    common = np.cumsum(change)[starts - starts[0]]
+    return 100 * common / (count + len(bag) - common)
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -105,8 +138,8 @@ def index_items(ids: list, texts: pa.Array) -> dict[int, ItemsOfLength]:
     return {n: ItemsOfLength([i for i, _ in items], np.stack([bag for _, bag in items])) for n, items in by_length.items()}
 
 
-def _search(words: Words, items: dict[int, ItemsOfLength]) -> Iterator[tuple[int, object, int, int, float]]:
-    """Text number, item id, first word, length and similarity of every similar window."""
+def _search(words: Words, items: dict[int, ItemsOfLength]) -> Iterator[tuple[int, object, int, int, float, int]]:
+    """Text number, item id, first word, length and similarity of every similar window, and the item's length."""
     hashes, text, n_words = words.hashes(), words.text_of_word(), np.diff(words.first)
     for size in sorted({min(SHINGLE, n) for n in items}):
         lengths = [n for n in sorted(items) if min(SHINGLE, n) == size]
@@ -138,31 +171,30 @@ def _search(words: Words, items: dict[int, ItemsOfLength]) -> Iterator[tuple[int
             whole = whole[common * (100 + PERCENT) >= PERCENT * (count + n_words[whole] - size + 1)]
             windows += [(words.first[whole[n_words[whole] == m]], m) for m in np.unique(n_words[whole]).tolist()]
             for start, m in windows:
-                for i in range(0, len(start), BATCH):
-                    chosen = start[i : i + BATCH]
-                    bags = shingles[ragged(chosen, np.full(len(chosen), m - size + 1))].reshape(len(chosen), -1)
-                    for window, item in zip(*items[n].near(simhash(bags))):
-                        score = similarity(bags[window], items[n].bags[item])
-                        if score >= PERCENT:
-                            place = int(chosen[window])
-                            yield int(text[place]), items[n].ids[item], place - int(words.first[text[place]]), m, float(score)
+                size_m = m - size + 1
+                step = max(64, BATCH // size_m)
+                for i in range(0, len(start), step):
+                    chosen = start[i : i + step]
+                    window, item = items[n].near(window_fingerprints(shingles, chosen, size_m))
+                    # The windows of one text that are near one item are compared with it together.
+                    owner = item * len(words.first) + text[chosen[window]]
+                    order = np.lexsort((window, owner))
+                    for same in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1) if len(order) else ():
+                        place, k = chosen[window[same]], int(item[same[0]])
+                        score = similarities(shingles, place, size_m, items[n].bags[k])
+                        t = int(text[place[0]])
+                        for j in np.flatnonzero(score >= PERCENT):
+                            yield t, items[n].ids[k], int(place[j] - words.first[t]), m, float(score[j]), n
 
 
 def _shared_items(benchmark: DataFrame) -> Iterator[Broadcast]:
     """The benchmark in blocks of bounded size, indexed and broadcast one after the other."""
     spark = benchmark.sparkSession
-    words = F.array_remove(F.split(F.col("text").cast("string"), r"[\x00-\x7F&&[^A-Za-z0-9]]+"), "")
-    items = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
-    # Longer items are cut between words into equal parts, each of which is looked for: a short
-    # rest would stand in documents that have nothing to do with the item.
-    items = items.withColumn("parts", F.ceil(F.size("words") / ITEM_WORDS).cast("int"))
-    items = items.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    bound = lambda part: F.floor(part * F.size("words") / F.col("parts")).cast("int")
-    begin, end = bound(F.col("part")), bound(F.col("part") + 1)
-    items = items.select("item_id", "part", F.array_join(F.slice("words", begin + 1, end - begin), " ").alias("text"))
-    blocks_needed = max(1, -(-items.count() // ITEMS_A_BLOCK))
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text != ''")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks_needed = max(1, -(-size // BLOCK_BYTES))
     for block in range(blocks_needed):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "part"), F.lit(blocks_needed)) == block).toArrow().combine_chunks()
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks_needed)) == block).toArrow().combine_chunks()
         texts = chosen["text"].combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.array([], pa.string())
         yield spark.sparkContext.broadcast(index_items(chosen["item_id"].to_pylist(), texts))
@@ -171,7 +203,7 @@ def _shared_items(benchmark: DataFrame) -> Iterator[Broadcast]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where benchmark items stand in documents.
 
-    Returns ``doc_id, item_id, start, n_words, similarity``: for each item in a
+    Returns ``doc_id, item_id, start, n_words, similarity, short_item``: for each item in a
     document the most similar window, the first of equals, with word positions from
     0. Documents without an item have no row.
     """
@@ -179,19 +211,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     chosen = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     item_type = "long" if isinstance(benchmark.schema["item_id"].dataType, IntegralType) else "string"
     benchmark = benchmark.withColumn("item_id", F.col("item_id").cast(item_type))
-    schema = f"doc_id long, item_id {item_type}, start long, n_words long, similarity double"
+    schema = f"doc_id long, item_id {item_type}, start long, n_words long, similarity double, short_item boolean"
     found = None
     for shared in _shared_items(benchmark):
 
         def find(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, "text"):
                 ids, best = block.column("doc_id"), {}
-                for text, item, start, n, score in _search(plain_words(block.column("text")), shared.value):
-                    key, new = (text, item), (-score, start, n)
+                for text, item, start, n, score, length in _search(plain_words(block.column("text")), shared.value):
+                    key, new = (text, item), (-score, start, n, length < DECISIVE_WORDS)
                     best[key] = min(new, best.get(key, new))
                 rows = [
-                    {"doc_id": ids[t].as_py(), "item_id": i, "start": a, "n_words": n, "similarity": -s}
-                    for (t, i), (s, a, n) in best.items()
+                    {"doc_id": ids[t].as_py(), "item_id": i, "start": a, "n_words": n, "similarity": -s, "short_item": short}
+                    for (t, i), (s, a, n, short) in best.items()
                 ]
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows)
@@ -202,13 +234,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose text holds a benchmark item; all columns stay."""
+    """``docs`` less the rows whose text holds a benchmark item that isn't short; all columns stay."""
     ship_library(docs.sparkSession)
     for shared in _shared_items(benchmark):
 
         def keep(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, "text"):
-                leaky = {text for text, *_ in _search(plain_words(block.column("text")), shared.value)}
+                found = _search(plain_words(block.column("text")), shared.value)
+                leaky = {text for text, *_, length in found if length >= DECISIVE_WORDS}
                 yield block.filter(pa.array([i not in leaky for i in range(len(block))], pa.bool_()))
 
         docs = docs.mapInArrow(keep, docs.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import string
@@ -123,10 +124,11 @@ def test_leaks_are_found_whole_and_nearly_whole(spark):
     n = len(odd_texts())
     found = find_leaks(frame(spark, texts), benchmark).collect()
     assert {(r.doc_id - n, r.item_id) for r in found} == {(0, 0), (0, 5), (1, 1), (2, 0), (2, 5), (3, 2)}
+    assert {r.item_id for r in found if r.short_item} == {2}
     docs = frame(spark, texts)
     clean = without_leaks(docs, benchmark)
     assert clean.schema == docs.schema
-    assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {n, n + 1, n + 2, n + 3}
+    assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {n, n + 1, n + 2}
     assert find_leaks(docs, benchmark.limit(0)).count() == 0 and find_leaks(frame(spark, []), benchmark).count() == 0
 
 
@@ -140,15 +142,39 @@ def test_an_item_without_its_last_words_is_found_alone_in_a_text(spark):
     assert {r.doc_id for r in without_leaks(frame(spark, texts), benchmark).collect()} == {3, 4, 5, 6}
 
 
-def test_long_items_leave_no_short_rest(spark):
+def test_items_count_as_found_by_the_same_share_at_any_length(spark):
     long = prose(80, 4500)
-    items = ["z" * 10_000 + " the", f"{prose(81, 3000)[:10_000].rsplit(' ', 1)[0]:-<10000} the", long]
-    # The third text holds the second of the long item's three parts.
-    texts = ["the", prose(82, 300) + " the end", " ".join(long.split()[1400:3200]), long, f"{prose(83, 50)} {long}"]
+    part = lambda a, b: " ".join(long.split()[a:b])
+    items = ["z" * 10_000 + " the", "yes", long]
+    texts = ["the", f"{prose(82, 300)} the end, yes", part(1400, 3200), part(0, 3500), part(0, 3700), long, f"{prose(83, 50)} {long} {long}"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
-    found = {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, texts), benchmark).collect()}
-    assert found == {(2, 2), (3, 2), (4, 2)}
-    assert {r.doc_id for r in without_leaks(frame(spark, texts), benchmark).collect()} == {0, 1}
+    found = {(r.doc_id, r.item_id, r.start) for r in find_leaks(frame(spark, texts), benchmark).collect()}
+    assert found == {(1, 1, 302), (4, 2, 0), (5, 2, 0), (6, 2, 50)}
+    assert {r.doc_id for r in without_leaks(frame(spark, texts), benchmark).collect()} == {0, 1, 2, 3}
+
+
+def test_leaks_equal_a_comparison_of_every_window(spark):
+    rng = random.Random(12)
+    # Few different words, so that shingles repeat within windows and items.
+    made = lambda n: [rng.choice("abc") for _ in range(n)]
+    items = [made(n) for n in (5, 9, 12, 12, 30, 60)]
+    texts = [made(rng.randint(0, 90)) for _ in range(25)]
+    for _ in range(40):
+        altered = [rng.choice("abc") if rng.random() < 0.02 else w for w in rng.choice(items)]
+        texts.append(made(rng.randint(0, 20)) + altered + made(rng.randint(0, 20)))
+    bag = lambda ws: Counter(tuple(ws[i : i + 5]) for i in range(len(ws) - 4))
+    expected = {}
+    for (d, text), (i, item) in itertools.product(enumerate(texts), enumerate(items)):
+        n = min(len(item), len(text))
+        for start in range(len(text) - n + 1) if n >= 5 else ():
+            a, b = bag(text[start : start + n]), bag(item)
+            score = 100 * (a & b).total() / (a | b).total()
+            if score >= 80 and score > expected.get((d, i), (0, 0))[0]:
+                expected[d, i] = score, start
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    found = find_leaks(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert len(expected) > 40
+    assert {(r.doc_id, r.item_id): (r.similarity, r.start) for r in found} == expected
 
 
 @pytest.fixture(scope="module")
