@@ -41,9 +41,11 @@ COMMON_WORDS = {
 }
 # Shorter texts say too little about their language for a histogram to be held against them.
 # A text without any common word of a language diverges by 0.092.
-MIN_CLASS_CHARACTERS = 300
-MIN_HISTOGRAM_WORDS = 100
+# Few characters give a rough histogram, so the limit widens as texts get shorter than 300 characters.
 MAX_CLASS_DIVERGENCE = 0.04
+SHORT_TEXT_SPARE = 40
+# With fewer words a natural text may hold none of the common ones.
+MIN_HISTOGRAM_WORDS = 50
 MAX_WORD_DIVERGENCE = 0.09
 
 
@@ -162,9 +164,10 @@ def quality_of(text: Column) -> Column:
         return q.withField("base_failed", failed).withField("class_divergence", by_class)
 
     def verdict(q: Column) -> Column:
-        natural = (
-            (q["word_chars"] < MIN_CLASS_CHARACTERS) | (q["class_divergence"] <= MAX_CLASS_DIVERGENCE)
-        ) & ((q["n_words"] < MIN_HISTOGRAM_WORDS) | (q["word_divergence"] <= MAX_WORD_DIVERGENCE))
+        spare = F.greatest(F.lit(0.0), SHORT_TEXT_SPARE / q["word_chars"] - SHORT_TEXT_SPARE / 300)
+        natural = (F.coalesce(q["class_divergence"] <= MAX_CLASS_DIVERGENCE + spare, F.lit(False))) & (
+            (q["n_words"] < MIN_HISTOGRAM_WORDS) | (q["word_divergence"] <= MAX_WORD_DIVERGENCE)
+        )
         return q.withField("kept", ~q["base_failed"] & natural)
 
     return let(let(let(words_in(text), measures), judged), verdict)

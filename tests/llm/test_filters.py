@@ -45,6 +45,14 @@ def test_quality_measures_and_verdict(spark):
     assert keep_natural(frame(spark, [])).count() == 0
 
 
+def test_short_junk_goes_and_short_prose_stays(spark):
+    rng = random.Random(6)
+    noise = lambda: "".join(rng.choice(string.ascii_uppercase + "#*$%&|<>") for _ in range(5))
+    natural = "We met at the station in the morning, and the train was late as usual. Nobody knew why it had to wait there."
+    texts = [" ".join(noise() for _ in range(n)) for n in (20, 30, 60)] + [natural, prose(14, 25), prose(15, 60)]
+    assert {r.doc_id for r in keep_natural(frame(spark, texts)).collect()} == {3, 4, 5}
+
+
 # Invented credentials in the formats that the rules look for.
 SECRETS = [
     'x PassWord = "hunter2hunter2" y', "token: abc", "API_KEY=aaaaaa api-key=bbbbbb apikey='c/+=._-d'", "paſſword = notascii",
