@@ -31,10 +31,10 @@ ID_BITS = 25
 _SEEDS = (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xD1342543DE82EF95)
 
 
-def cell_bits(docs: DataFrame, text: str = "text", bytes_a_value: int = 2) -> int:
+def cell_bits(docs: DataFrame, text: str = "text", bytes_a_value: int = 2, most: int | None = None) -> int:
     """Bits that number the cells: about one cell for every few bytes of text, within bounds."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return min(MAX_CELL_BITS, max(SEGMENT_BITS, (size // bytes_a_value).bit_length()))
+    return min(most or MAX_CELL_BITS, max(SEGMENT_BITS, (size // bytes_a_value).bit_length()))
 
 
 def _cells(values: np.ndarray, row: int, bits: int) -> np.ndarray:

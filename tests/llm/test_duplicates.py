@@ -65,6 +65,36 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, family):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts)
 
 
+def test_a_shared_passage_brings_no_sets_together(spark, monkeypatch):
+    """Also when the filter is so full that every part passes as repeated."""
+    monkeypatch.setattr(shingle_join, "repeat_filter", lambda *_, **__: [lambda values: np.ones(len(values), bool)])
+    compared, links = [], shingle_join._links
+    monkeypatch.setattr(shingle_join, "_links", lambda docs, families, *rest: compared.append(families.count()) or links(docs, families, *rest))
+    # Made-up texts: two of 40 are alike, and all share a passage of 20 words.
+    passage = prose(300, 20)
+    texts = [f"{prose(400 + k, 150)} before{k} {passage} after{k} {prose(500 + k, 90)}" for k in range(40)]
+    texts.append(edited(texts[7], 2, 1))
+    found = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, texts)).collect()}
+    assert found == {i: 7 if i == 40 else i for i in range(41)}
+    assert compared[0] < 20
+
+
+def test_similar_sets_share_a_first_part():
+    rng = np.random.default_rng(5)
+    for _ in range(400):
+        one = np.unique(rng.integers(0, 1 << 63, rng.integers(4, 300), dtype=np.uint64))
+        new = rng.integers(0, 1 << 63, len(one) // 10, dtype=np.uint64)
+        other = np.unique(np.concatenate([one[len(one) // 10 :], new]))
+        common = len(np.intersect1d(one, other))
+        assert 100 * common >= 80 * (len(one) + len(other) - common)
+        bounds, keys = np.array([0, len(one), len(one) + len(other)]), (set(), set())
+        for parts in shingle_join.set_parts(np.concatenate([one, other]), bounds, 80):
+            first = shingle_join.first_parts(parts, np.diff(bounds), np.ones(len(parts.hashes), bool), 80)
+            for owner, key in zip(parts.owner[first], parts.hashes[first]):
+                keys[owner].add(key)
+        assert keys[0] & keys[1]
+
+
 def test_one_of_each_group_stays(spark):
     texts = corpus()
     docs = frame(spark, texts)
