@@ -114,7 +114,9 @@ def update_merge_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     run = new_run_dir(spark, "update_merge_batch")
     table = f"{run}/houses"
-    warehouse.replace_table(loaded_register(spark, data_dir), table)
+    # Replacing a table reads its rows several times; they are prepared once.
+    loaded_register(spark, data_dir).write.parquet(f"{run}/loaded")
+    warehouse.replace_table(spark.read.parquet(f"{run}/loaded"), table)
     merge_feed(spark, events(spark, data_dir), table, f"{run}/merge")
     return warehouse.read_table(spark, table).select(
         "house_id", *UPDATE_FIELDS, "region", "locality_name", "address", "last_update_id"
