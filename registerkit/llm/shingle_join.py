@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registerkit.llm.repeat_filter import cell_bits, repeat_filter, split_by_id
+from registerkit.llm.repeat_filter import PIECE_BITS, cell_bits, repeat_filter, split_by_id
 from registerkit.llm.shipping import ship_library
 from registerkit.llm.signature_tree import Links, SignatureTree
 from registerkit.llm.text_arrays import BASES, binary_column, blocks, mix, ragged, span_hashes, sums, words_of
@@ -133,8 +133,8 @@ def first_parts(parts: Parts, size: np.ndarray, repeated: np.ndarray, percent: i
 SETS = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"
 
 
-def _described(docs: DataFrame, percent: int) -> DataFrame:
-    """Size, fingerprints and first parts of every document's set."""
+def _describe(docs: DataFrame, percent: int, path: str) -> None:
+    """Write size, fingerprints and first parts of every document's set to the new folder ``path``."""
     bits = cell_bits(docs, most=PART_CELL_BITS)
 
     def all_parts(block: pa.RecordBatch) -> np.ndarray:
@@ -164,7 +164,29 @@ def _described(docs: DataFrame, percent: int) -> DataFrame:
                 names=["doc_id", "n_shingles", "set_a", "set_b", "keys"],
             )
 
-    return docs.mapInArrow(describe, SETS)
+    docs.mapInArrow(describe, SETS).write.parquet(path)
+
+
+def _shared_keys(sets: DataFrame) -> DataFrame:
+    """``sets`` with only those keys that may be among another row's too.
+
+    In a large corpus most first parts count as repeated though they aren't. Fewer parts are
+    first than there are parts, so a filter of those alone is less full and tells them apart.
+    """
+    values = lambda rows: mix(rows.column("keys").flatten().to_numpy().view(np.uint64))
+    total = sets.agg(F.sum(F.size("keys"))).first()[0] or 0
+    bits = min(PART_CELL_BITS, max(PIECE_BITS, (8 * total).bit_length()))
+    (shared,) = repeat_filter(sets.select("keys", F.lit("").alias("text")), values, bits)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            keep, bounds = shared(values(batch)), keys.offsets.to_numpy() - keys.offsets[0].as_py()
+            ends = np.concatenate([[0], np.cumsum(keep)])[bounds].astype(np.int32)
+            kept = pa.ListArray.from_arrays(pa.array(ends), keys.flatten().filter(pa.array(keep)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], kept], names=batch.schema.names)
+
+    return sets.mapInArrow(pick, SETS)
 
 
 def _sets_of(docs: DataFrame) -> DataFrame:
@@ -216,7 +238,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ship_library(spark)
     folder = new_run_dir(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    _described(docs, percent).write.parquet(f"{folder}/sets")
+    _describe(docs, percent, f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
     own = ["n_shingles", "set_a", "set_b"]
     filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -224,7 +246,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     filled.groupBy(*own).agg(first_id).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    with_keys = filled.groupBy(*own).agg(first_id, F.first("keys").alias("keys"))
+    with_keys = _shared_keys(filled).where(F.size("keys") > 0).groupBy(*own).agg(first_id, F.first("keys").alias("keys"))
     members = with_keys.select(F.col("first_id").alias("src"), F.explode("keys").alias("key"))
     first_member = F.min("src").over(Window.partitionBy("key"))
     brought = members.withColumn("dst", first_member).where("src != dst").select("src", "dst")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from registerkit.llm import shingle_join
+from registerkit.llm.repeat_filter import _sketched, repeat_filter
 from registerkit.llm.shingle_join import near_duplicates, one_of_each
 from registerkit.llm.signature_tree import similar_groups
 from registerkit.llm.suffix_dedup import _compare_neighbours, shared_passages
@@ -95,6 +96,34 @@ def test_similar_sets_share_a_first_part():
         assert keys[0] & keys[1]
 
 
+def test_keys_of_one_set_are_dropped(spark):
+    rows = [(i, 9, i, i, [7, -5, 100 + i, 200 + i] if i else []) for i in range(50)]
+    kept = shingle_join._shared_keys(spark.createDataFrame(rows, shingle_join.SETS).repartition(4)).collect()
+    assert {r.doc_id for r in kept} == set(range(50))
+    assert all({7, -5} <= set(r["keys"]) for r in kept if r.doc_id)
+    # A few single keys may pass, as cells are shared.
+    assert sum(len(r["keys"]) for r in kept) <= 2 * 49 + 5
+
+
+@pytest.mark.parametrize("bits", [16, 22, 25])
+def test_repeated_values_pass_the_filter(spark, bits):
+    """Also if a value is repeated in one block only, or once in each of several."""
+    docs = frame(spark, [f"{i} {i % 40} common common" for i in range(1000, 1200)]).repartition(5)
+    number = lambda word: np.uint64(hash_of[word])
+    names = [str(i) for i in range(1000, 1200)] + [str(i) for i in range(40)] + ["common"]
+    hash_of = dict(zip(names, np.random.default_rng(5).integers(1, 1 << 63, len(names), dtype=np.uint64).tolist()))
+    values = lambda block: np.array([number(w) for t in block.column("text").to_pylist() for w in t.split()], np.uint64)
+    twice, often = repeat_filter(docs, values, bits, least=(2, 100))
+    of = lambda words: np.array([number(w) for w in words], np.uint64)
+    assert twice(of(names[200:])).all() and twice(of(names[:200])).sum() < 10
+    assert often(of(["common"])).all() and not often(of(names[:-1])).any()
+
+
+def test_larger_filters_are_merged_from_as_many_rows():
+    values = np.random.default_rng(6).integers(0, 1 << 29, 100_000)
+    assert len(_sketched(values, 29, 2)) == len(_sketched(values >> 5, 24, 2)) == 128
+
+
 def test_one_of_each_group_stays(spark):
     texts = corpus()
     docs = frame(spark, texts)
