@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from registerkit.operators import summaries
+from registerkit.operators import register, summaries
 from registerkit.plans import feed, lookups, summaries as jobs
 
 
@@ -55,3 +55,9 @@ def test_hot_groups_are_reduced_before_the_shuffle(spark, sf001):
 def test_top_localities_per_region_trim_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.localities_by_region(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_copies_are_looked_for_after_the_shuffle_only(spark, sf001):
+    plan = _plan(register.distinct_rows(spark.read.parquet(f"{sf001}/house_records.parquet")))
+    before_shuffle = plan.split("Exchange", 1)[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle and "Exchange" not in before_shuffle
