@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from registerkit.operators import register, summaries
+from pyspark.sql import functions as F
+
+from registerkit.operators import keys, register, summaries
 from registerkit.plans import feed, lookups, summaries as jobs
 
 
@@ -61,3 +63,14 @@ def test_copies_are_looked_for_after_the_shuffle_only(spark, sf001):
     plan = _plan(register.distinct_rows(spark.read.parquet(f"{sf001}/house_records.parquet")))
     before_shuffle = plan.split("Exchange", 1)[1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle and "Exchange" not in before_shuffle
+
+
+def test_rows_are_not_shuffled_to_find_few_conflicting_ids(spark):
+    n = F.col("id")
+    rows = spark.range(2_000_000).select(
+        F.when(n > 0, F.greatest(n, F.lit(2))).alias("house_id"), F.lit("a.csv").alias("source_file"), n.alias("line_no")
+    )
+    flagged = keys.flag_keys(rows)
+    assert "BroadcastHashJoin" in _plan(flagged) and "hashpartitioning" not in _plan(flagged)
+    found = {r["line_no"]: r["reason"] for r in flagged.where("reason IS NOT NULL").collect()}
+    assert found == {0: keys.NULL_KEY, 1: keys.DUPLICATE_KEY, 2: keys.DUPLICATE_KEY}
