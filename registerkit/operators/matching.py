@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from registerkit.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_vector
 from registerkit.functions.text import terms
 from registerkit.operators.components import connected_components
+from registerkit.workspace import new_run_dir
 
 # Street-type and building words dropped before comparing street names.
 ADDRESS_STOP_WORDS = [
@@ -59,8 +60,11 @@ def match_groups(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``house_id, address, latitude, longitude`` with usable positions. Ids are
     in one group if matches lead from one to the other. Rows without a street name or a
-    house number match nothing.
+    house number match nothing. What is read from the addresses, and the distinct spots, are
+    staged in the cluster's shared folder, so each address is taken apart once.
     """
+    spark = rows.sparkSession
+    folder = new_run_dir(spark, "matching")
     address = F.col("address")
     spots = rows.select(
         "house_id",
@@ -68,9 +72,14 @@ def match_groups(rows: DataFrame) -> DataFrame:
         house_numbers(address).alias("numbers"),
         F.round("latitude", 4).alias("lat"),
         F.round("longitude", 4).alias("lon"),
-    ).where("street IS NOT NULL AND numbers IS NOT NULL")
+    )
+    # Filtering before the write would take every address apart a second time.
+    spots.write.parquet(f"{folder}/spots")
+    spots = spark.read.parquet(f"{folder}/spots").where("street IS NOT NULL AND numbers IS NOT NULL")
     spot = ["street", "numbers", "lat", "lon"]
     nodes = spots.groupBy(*spot).agg(F.min("house_id").alias("node"), F.max("house_id").alias("_last"))
+    nodes.write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
     shared = spots.join(nodes.where("node != _last"), spot).where("house_id != node").select(F.col("house_id").alias("src"), F.col("node").alias("dst"))
 
     # A node stands in one cell and looks into all that its surroundings touch.

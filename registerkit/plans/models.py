@@ -65,7 +65,11 @@ def duplicate_building_matching(spark: SparkSession, data_dir: str) -> DataFrame
     from registerkit.operators.matching import match_groups
     from registerkit.plans.places import located_rows
 
-    rows = located_rows(cleaned_register(spark, data_dir)).where(F.col("house_id").isNotNull())
+    # The rows are needed for matching and for the result; they are cleaned once.
+    staged = f"{new_run_dir(spark, 'duplicate_building_matching')}/rows"
+    columns = ["source_file", "line_no", "house_id", "address", "latitude", "longitude"]
+    cleaned_register(spark, data_dir).select(*columns).write.parquet(staged)
+    rows = located_rows(spark.read.parquet(staged)).where(F.col("house_id").isNotNull())
     groups = match_groups(rows.select("house_id", "address", "latitude", "longitude"))
     sizes = groups.groupBy("match_group").agg(F.count(F.lit(1)).alias("group_size"))
     return (

@@ -8,6 +8,7 @@ import io
 from pyspark.sql import functions as F
 
 from registerkit.operators import keys, register, summaries
+from registerkit.operators.matching import match_groups
 from registerkit.plans import feed, lookups, summaries as jobs
 
 
@@ -74,3 +75,19 @@ def test_rows_are_not_shuffled_to_find_few_conflicting_ids(spark):
     assert "BroadcastHashJoin" in _plan(flagged) and "hashpartitioning" not in _plan(flagged)
     found = {r["line_no"]: r["reason"] for r in flagged.where("reason IS NOT NULL").collect()}
     assert found == {0: keys.NULL_KEY, 1: keys.DUPLICATE_KEY, 2: keys.DUPLICATE_KEY}
+
+
+def test_matching_reads_each_row_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(address):
+        read.add(1)
+        return address
+
+    rows = spark.createDataFrame(
+        [(1, "ул. Озёрная, д. 5", 55.0, 40.0), (2, "улица Озерная, 5", 55.0, 40.0), (3, "ул. Лесная, д. 5", 55.0, 40.0)],
+        "house_id long, address string, latitude double, longitude double",
+    )
+    groups = match_groups(rows.withColumn("address", F.udf(counted)("address"))).collect()
+    assert {(r["house_id"], r["match_group"]) for r in groups} == {(1, 1), (2, 1)}
+    assert read.value == 3
