@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from registerkit.operators import partitions
+from registerkit.operators import partitions, register
 from registerkit.sinks import warehouse
 
 
@@ -21,3 +21,12 @@ def test_a_large_load_is_sorted_in_more_partitions(spark, tmp_path, monkeypatch)
     # The session has 8 shuffle partitions.
     files = spark.read.parquet(path).groupBy(F.input_file_name()).count()
     assert files.count() == 20 and files.agg(F.max("count")).first()[0] < 125
+
+
+def test_copies_in_a_large_register_are_removed_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 50)
+    line = F.col("id") % 900
+    rows = spark.range(1000).select(F.concat(line % 3, F.lit(".csv")).alias("source_file"), line.alias("line_no"))
+    distinct = register.distinct_rows(rows)
+    assert distinct.rdd.getNumPartitions() == 20
+    assert distinct.count() == 900
