@@ -190,6 +190,10 @@ STATE_SCHEMA = (
 )
 
 
+# Every batch writes the buckets it touches anew, so a dense codec pays for its time.
+CODEC = "zstd"
+
+
 def init_merge_target(register_rows: DataFrame, target_root: str, buckets: int = 64) -> None:
     """Start a merge target from register rows (no events applied yet), split into hash buckets."""
     state = register_rows.select(
@@ -203,7 +207,7 @@ def init_merge_target(register_rows: DataFrame, target_root: str, buckets: int =
         F.lit(False).alias("is_deleted"),
     ).withColumn("bucket", bucket_of("house_id", buckets))
     # The starting rows are version -1 of every bucket they fall in.
-    state.write.mode("overwrite").partitionBy("bucket").parquet(f"{target_root}/batch=-1")
+    state.write.mode("overwrite").option("compression", CODEC).partitionBy("bucket").parquet(f"{target_root}/batch=-1")
     written = register_rows.sparkSession.read.parquet(f"{target_root}/batch=-1").select("bucket").distinct()
     written.select(F.lit(-1).cast("long").alias("batch_id"), "bucket").write.mode("overwrite").parquet(
         f"{target_root}/_commits"
@@ -269,7 +273,7 @@ def run_merge(
             return
         state = current_state(spark, target_root, touched)
         merged = apply_batch(state, events.drop("bucket")).withColumn("bucket", bucket_of("house_id", buckets))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{target_root}/batch={batch_id}")
+        merged.write.mode("overwrite").option("compression", CODEC).partitionBy("bucket").parquet(f"{target_root}/batch={batch_id}")
         spark.createDataFrame([(batch_id, b) for b in touched], "batch_id long, bucket int").write.mode(
             "append"
         ).parquet(f"{target_root}/_commits")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from registerkit.operators import updates
-from registerkit.streaming.feed import apply_batch
+from registerkit.streaming.feed import apply_batch, current_state, init_merge_target
 
 FEED_SCHEMA = (
     "update_id long, house_id long, op string, changed_at timestamp, received_at timestamp, "
@@ -96,3 +96,14 @@ def test_batches_in_any_split_match_one_merge(spark):
         "house_id", *updates.UPDATE_FIELDS, "region", "locality_name", "address", "last_update_id"
     )
     assert sorted(str(tuple(r)) for r in got.collect()) == want
+
+
+def test_merge_target_is_written_densely(spark, tmp_path):
+    rows = spark.createDataFrame(
+        [(1, 1970, 50.0, 3, 7, "brick", "North", "Town", "Main 1")],
+        "house_id long, maintenance_year int, square double, population int, communal_service_id long, "
+        "description string, region string, locality_name string, address string",
+    )
+    init_merge_target(rows, str(tmp_path / "target"), buckets=2)
+    assert list(tmp_path.glob("target/batch=-1/bucket=*/*.zstd.parquet"))
+    assert current_state(spark, str(tmp_path / "target")).count() == 1
