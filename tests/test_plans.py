@@ -7,6 +7,7 @@ import io
 
 from pyspark.sql import functions as F
 
+from registerkit.functions.cleaning import parse_double
 from registerkit.operators import keys, register, summaries
 from registerkit.operators.matching import match_groups
 from registerkit.plans import feed, lookups, summaries as jobs
@@ -91,3 +92,10 @@ def test_matching_reads_each_row_once(spark):
     groups = match_groups(rows.withColumn("address", F.udf(counted)("address"))).collect()
     assert {(r["house_id"], r["match_group"]) for r in groups} == {(1, 1), (2, 1)}
     assert read.value == 3
+
+
+def test_numbers_are_cleaned_without_regular_expressions(spark):
+    text = spark.createDataFrame([(" 1 2 3\t4,\r\n5\x0b\x0c",)], "v string")
+    parsed = text.select(parse_double("v").alias("v"))
+    assert parsed.first()["v"] == 1234.5
+    assert "regexp" not in _plan(parsed)
