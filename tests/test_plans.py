@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from registerkit.functions.cleaning import parse_double
 from registerkit.operators import keys, register, summaries
+from registerkit.operators.catchment import within_distance
 from registerkit.operators.matching import match_groups
 from registerkit.plans import feed, lookups, summaries as jobs
 
@@ -99,3 +100,10 @@ def test_numbers_are_cleaned_without_regular_expressions(spark):
     parsed = text.select(parse_double("v").alias("v"))
     assert parsed.first()["v"] == 1234.5
     assert "regexp" not in _plan(parsed)
+
+
+def test_rows_whose_surroundings_are_counted_are_computed_once(spark):
+    rows = spark.range(5).select(F.lit(55.0).alias("latitude"), (F.lit(37.0) + F.col("id")).alias("longitude"))
+    found = within_distance(rows, F.lit(2))
+    assert "Range" not in _plan(found)
+    assert {(r.around, r.weight_around) for r in found.collect()} == {(1, 2)}
